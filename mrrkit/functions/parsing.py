@@ -2,8 +2,13 @@
 
 Cleaning must fail on a value it cannot type rather than drop or null it, so a
 broken export stops the build instead of silently losing revenue. The checks
-are built-in expressions (``try_to_date`` / ``try_cast`` with ``raise_error``)
-and therefore hold whatever the session's ANSI setting is.
+are built-in expressions (``try_cast`` with ``raise_error``), so they hold
+whatever the session's ANSI setting is and stay inside code generation.
+
+ISO dates are parsed with Spark's fast date cast and accepted only when the
+date prints back as exactly the input text, which rejects every spelling but
+``yyyy-MM-dd`` (no padding, no single-digit months, no time part) at a
+fraction of the cost of a pattern-based parser.
 """
 
 from __future__ import annotations
@@ -19,11 +24,16 @@ def _fail(what: str, raw: Column) -> Column:
     return F.raise_error(F.concat(F.lit(f"cannot read {what}: '"), raw, F.lit("'")))
 
 
+def _iso_date(raw: Column) -> Column:
+    """The date of ISO ``yyyy-MM-dd`` text; null for any other text."""
+    parsed = raw.try_cast("date")
+    return F.when(parsed.cast("string") == raw, parsed)
+
+
 def strict_date(raw: Column, what: str = "date") -> Column:
     """ISO ``yyyy-MM-dd`` text as a date; null stays null; anything else fails the job."""
-    parsed = F.try_to_date(raw, ISO_DATE)
     return F.when(raw.isNull(), F.lit(None).cast("date")).otherwise(
-        F.coalesce(parsed, _fail(what, raw).cast("date"))
+        F.coalesce(_iso_date(raw), _fail(what, raw).cast("date"))
     )
 
 
@@ -36,7 +46,7 @@ def strict_cast(raw: Column, to: str, what: str = "value") -> Column:
 
 def lenient_date(raw: Column) -> Column:
     """ISO date text as a date, null when unreadable (for profiling, never for cleaning)."""
-    return F.try_to_date(raw, ISO_DATE)
+    return _iso_date(raw)
 
 
 def null_if_sentinel(raw: Column, sentinel: str = "NULL") -> Column:
