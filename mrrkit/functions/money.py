@@ -71,21 +71,57 @@ def rounded_ratio(num: Column, den: Column, num_scale: int = 0, out_scale: int =
     return round_half_away(n, d) / F.lit(float(10**out_scale))
 
 
-def contribution_units(price: Column, quantity: Column, term_months: Column) -> Column:
-    """``price * quantity / term_months`` in 1/10^4 units, rounded half away from zero.
+# Fast-path bounds: prices with at most 6 decimals, |price * quantity| below
+# 4.5e9 and whole-month terms below 1e6 keep every intermediate of the integer
+# arithmetic under 2**53, where longs and doubles are both exact.
+_MICROS = 1_000_000
+_FAST_AMOUNT = 4.5e9
 
-    The price is taken at its shortest decimal text (Spark's double to decimal
-    cast goes through that text), so 0.1 counts as exactly one tenth. Null when
-    the term is zero or null; callers pick the lines that earn revenue.
-    """
+
+def _decimal_contribution_units(price: Column, quantity: Column, term_months: Column) -> Column:
     p = (price.cast(f"decimal(28,{_PRICE_SCALE})") * _pow10(_PRICE_SCALE)).cast(_WHOLE)
     t = (term_months.cast(f"decimal(24,{_TERM_SCALE})") * _pow10(_TERM_SCALE)).cast(_WHOLE)
     return round_half_away(p * quantity.cast("decimal(20,0)"), t)
 
 
+def contribution_units(price: Column, quantity: Column, term_months: Column) -> Column:
+    """``price * quantity / term_months`` in 1/10^4 units, rounded half away from zero.
+
+    The price is taken at its shortest decimal text, so 0.1 counts as exactly
+    one tenth. The common case (a price with at most six decimals, a
+    whole-month term, moderate amounts) is computed exactly on longs: the
+    price in millionths is ``rint(price * 1e6)``, accepted only when it
+    converts back to the same double, which proves it is the price's
+    shortest decimal text. Everything else takes exact decimal arithmetic
+    (Spark's double to decimal cast goes through the shortest text). Null
+    when the term is zero or null; callers pick the lines that earn revenue.
+    """
+    micros = F.rint(price * F.lit(float(_MICROS))).cast("long")
+    q = quantity.cast("long")
+    fast = (
+        (micros.cast("double") / F.lit(float(_MICROS)) == price)
+        & (F.abs(price * q.cast("double")) < F.lit(_FAST_AMOUNT))
+        & (term_months == F.floor(term_months))
+        & (F.abs(term_months) < F.lit(float(_MICROS)))
+        & (term_months != 0)
+    )
+    # units = price * q / term * 1e4 = (micros * q) / (100 * term), rounded half away from zero
+    n = micros * q
+    d = (term_months * F.lit(100.0)).cast("long")
+    a = F.abs(n) * 2 + F.abs(d)
+    b = F.abs(d) * 2
+    magnitude = ((a - a % b) / b).cast("long")
+    fast_units = (F.signum(n) * F.signum(d)).cast("long") * magnitude
+    return F.when(fast, fast_units).otherwise(_decimal_contribution_units(price, quantity, term_months))
+
+
 def to_units(amount: Column) -> Column:
-    """A money double with at most four decimals as exact 1/10^4 units."""
-    return F.round(amount * F.lit(float(UNITS_PER_MONEY))).cast("long")
+    """A money double with at most four decimals as exact 1/10^4 units.
+
+    Such a double times 10^4 lies within a tiny fraction of a whole number,
+    so ``rint`` (no BigDecimal per row) recovers the units exactly.
+    """
+    return F.rint(amount * F.lit(float(UNITS_PER_MONEY))).cast("long")
 
 
 def from_units(units: Column) -> Column:

@@ -51,6 +51,11 @@ def test_dedup_is_idempotent_and_keeps_splits(spark):
         (0.1, 3, "1", 3000),
         (119.99, 7, "119", 70582),
         (2.5, 1, "12.0", 2083),
+        (10.0, 1, "1.5", 66667),
+        (0.1234567, 1, "1", 1235),
+        (3.0e9, 2, "7", 8571428571429),
+        (-24.0, 1, "12", -20000),
+        (0.30000000000000004, 1, "1", 3000),
     ],
 )
 def test_contribution_rounds_half_away_from_zero_exactly(spark, price, qty, term, units):
