@@ -91,13 +91,16 @@ def active_base(subscriptions: DataFrame, staged_orders: DataFrame) -> DataFrame
     """KPI 4: distinct ACTIVE subscriptions and the distinct clients holding them.
 
     Clients are reached through order lines (valid or not) naming an ACTIVE
-    subscription: a semi join, so no order line is multiplied.
+    subscription. Lines are first reduced to distinct (subscription, client)
+    pairs, hashed on both, so a subscription with very many lines cannot
+    overload one task of the semi join.
     """
     active = subscriptions.filter(F.col("subscription_status_clean") == "ACTIVE").select("subscription_id")
     subs = active.agg(F.countDistinct("subscription_id").alias("active_subscriptions"))
     holders = (
         staged_orders.select("client_id", "subscription_id")
         .filter(F.col("subscription_id").isNotNull())
+        .distinct()
         .join(active.distinct(), "subscription_id", "left_semi")
         .agg(F.countDistinct("client_id").alias("active_clients"))
     )

@@ -436,7 +436,7 @@ def write_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     fact = _fact(x)
     fact_path = _store(spark, "partitioned/fct_orders")
     monthly_path = _store(spark, "partitioned/fct_mrr_monthly")
-    storage.write_month_partitioned(fact, fact_path, "order_month")
+    storage.write_month_partitioned(fact, fact_path, "order_month", storage.FACT_CLUSTER)
     stored_fact = spark.read.parquet(fact_path)
     storage.write_month_partitioned(marts.mrr_monthly(stored_fact), monthly_path, "month_date")
     return incremental.read_monthly(spark, monthly_path)

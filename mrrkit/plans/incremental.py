@@ -15,7 +15,8 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 from mrrkit.functions.parsing import first_of_month, strict_date
 from mrrkit.operators import cleaning, marts
 from mrrkit.plans.joins import broadcast_if_bounded
-from mrrkit.plans.storage import read_months, write_month_partitioned
+from mrrkit.plans.storage import read_months, replace_months, write_month_partitioned
+from mrrkit.session import ensure_checkpoint_dir
 
 #: Upper bound on distinct months broadcast as a filter (about 800 years of months).
 MAX_BROADCAST_MONTHS = 10_000
@@ -70,11 +71,16 @@ def read_monthly(spark: SparkSession, path: str) -> DataFrame:
 def refresh_months(raw_orders: DataFrame, months: DataFrame, products: DataFrame, path: str) -> None:
     """Recompute monthly MRR for ``months`` from all raw lines of those months and replace them.
 
-    Other months' stored files are not touched. Rerunning gives the same
-    table, so a refresh that stopped part way can simply be run again.
+    A month whose new result is empty is cleared; other months' stored files
+    are not touched. The month list and the recomputed rows are checkpointed
+    (both are small next to the raw lines), so the raw lines are read once.
+    Rerunning gives the same table, so a refresh that stopped part way can
+    simply be run again.
     """
-    fresh = monthly_from_raw(lines_in_months(raw_orders, months), products)
-    write_month_partitioned(fresh, path, "month_date", replace="months")
+    ensure_checkpoint_dir(raw_orders.sparkSession)
+    months = months.checkpoint(eager=True)
+    fresh = monthly_from_raw(lines_in_months(raw_orders, months), products).checkpoint(eager=True)
+    replace_months(fresh, path, months, "month_date", MRR_SCHEMA)
 
 
 def refresh_mrr_months(raw_orders: DataFrame, new_lines: DataFrame, products: DataFrame, path: str) -> None:
@@ -117,7 +123,8 @@ def recover_late_orders(raw_orders: DataFrame, products: DataFrame, path: str) -
     write does not read the table it replaces.
     """
     spark = raw_orders.sparkSession
+    ensure_checkpoint_dir(spark)
     expected = monthly_from_raw(raw_orders, products).checkpoint(eager=True)
     months = changed_months(expected, read_monthly(spark, path)).checkpoint(eager=True)
     fresh = expected.join(broadcast_if_bounded(months, MAX_BROADCAST_MONTHS), "month_date", "left_semi")
-    write_month_partitioned(fresh, path, "month_date", replace="months")
+    replace_months(fresh, path, months, "month_date", MRR_SCHEMA)

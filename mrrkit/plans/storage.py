@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +61,64 @@ def read_months(
     return df.select(*schema.fieldNames())
 
 
+#: Clustering of stored order lines inside a month. The order code after client
+#: and category lets the range partitioner split one very large client's month
+#: over several tasks instead of sending it whole to one.
+FACT_CLUSTER = ("client_id", "product_cat_desc", "ordercode")
+
+
 def write_partitioned(fact: DataFrame, monthly: DataFrame, fact_path: str, monthly_path: str) -> None:
     """Store the order fact by order month and monthly MRR by month, clustered by client and category."""
-    write_month_partitioned(fact, fact_path, "order_month")
+    write_month_partitioned(fact, fact_path, "order_month", FACT_CLUSTER)
     write_month_partitioned(monthly, monthly_path, "month_date")
+
+
+def clear_months(spark: SparkSession, path: str, schema: StructType, month_col: str, months: Sequence[dt.date]) -> None:
+    """Replace the given month partitions of a stored table with no rows.
+
+    Uses Spark's static-partition ``INSERT OVERWRITE`` through a temporary
+    external table over ``path``: Spark itself replaces each partition's
+    contents, exactly as an overwrite replaces a whole table. Dropping the
+    temporary table afterwards leaves the data in place.
+    """
+    if not months:
+        return
+    name = f"mrrkit_months_{uuid.uuid4().hex}"
+    data_cols = [f for f in schema.fields if f.name != month_col]
+    month_type = schema[month_col].dataType.simpleString()
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
+    empty = f"{name}_empty"
+    spark.createDataFrame([], StructType(data_cols)).createOrReplaceTempView(empty)
+    spark.sql(
+        f"CREATE TABLE {name} ({ddl}, `{month_col}` {month_type}) USING parquet "
+        f"PARTITIONED BY (`{month_col}`) LOCATION '{path}'"
+    )
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        for m in months:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{month_col}` = DATE'{m}') SELECT * FROM {empty}")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.dropTempView(empty)
+
+
+def replace_months(
+    df: DataFrame,
+    path: str,
+    months: DataFrame,
+    month_col: str,
+    schema: StructType,
+    cluster_by: Sequence[str] = ("client_id", "product_cat_desc"),
+) -> None:
+    """Make the stored months listed in ``months`` hold exactly ``df``'s rows for them.
+
+    Months with rows are replaced by a dynamic partition overwrite; a listed
+    month for which ``df`` has no rows is cleared. Months not listed keep
+    their files. ``df`` should be checkpointed or stored input, since it is
+    read twice (to write, and to find the months it covers). The list of
+    emptied months reaches the driver; it is bounded by the listed months.
+    """
+    write_month_partitioned(df, path, month_col, cluster_by, replace="months")
+    present = df.select(F.col(month_col).alias("_m")).distinct()
+    emptied = months.join(present, months[month_col] == present["_m"], "left_anti")
+    clear_months(df.sparkSession, path, schema, month_col, [r[0] for r in emptied.select(month_col).collect()])

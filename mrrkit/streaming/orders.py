@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from mrrkit.operators import cleaning, marts
 from mrrkit.plans import incremental
 from mrrkit.plans.joins import broadcast_if_bounded
-from mrrkit.plans.storage import write_month_partitioned
+from mrrkit.plans.storage import replace_months
+from mrrkit.session import ensure_checkpoint_dir
 from mrrkit.sources.exports import ORDER_EXPORT
 
 #: How late, in event time (order date), a copy of a line may arrive and still be recognised.
@@ -98,6 +99,7 @@ class MrrTableMaintainer:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        ensure_checkpoint_dir(spark)
         typed = cleaning.dedup_orders(cleaning.clean_orders(batch))
         typed = typed.withColumn("order_month", F.trunc(F.col("orderdate"), "month"))
         months = typed.select(F.col("order_month").alias("month_date")).distinct()
@@ -112,8 +114,8 @@ class MrrTableMaintainer:
             small_months, F.col("order_month") == small_months["month_date"], "left_semi"
         ).drop("order_month")
         staged = cleaning.flag_revenue_valid(cleaning.dedup_orders(touched))
-        fresh = marts.mrr_monthly(marts.order_fact(staged, self.products))
-        write_month_partitioned(fresh, self.mrr_dir, "month_date", replace="months")
+        fresh = marts.mrr_monthly(marts.order_fact(staged, self.products)).checkpoint(eager=True)
+        replace_months(fresh, self.mrr_dir, months, "month_date", incremental.MRR_SCHEMA)
 
 
 def maintain_mrr_table(

@@ -49,3 +49,20 @@ def test_recovery_fixes_only_changed_months(spark, sf001, scratch):
     incremental.recover_late_orders(orders, products, path)
     assert _same(incremental.read_monthly(spark, path), incremental.monthly_from_raw(orders, products))
     assert _files(path, "2019-01-01") == untouched
+
+
+def test_touched_month_with_empty_result_is_cleared(spark, sf001, scratch):
+    x = Exports(spark, sf001)
+    products = cleaning.clean_products(x.products)
+    orders = x.orders
+    path = f"{scratch}/mrr"
+    incremental.store_monthly(incremental.monthly_from_raw(orders, products), path)
+    in_month = (F.col("orderdate") >= "2022-03-01") & (F.col("orderdate") < "2022-04-01")
+    # a corrected export in which March 2022 keeps only lines that earn nothing
+    corrected = orders.filter(~in_month).unionByName(orders.filter(in_month).withColumn("quantity", F.lit(0).cast("long")))
+    untouched = _files(path, "2022-02-01")
+    incremental.refresh_mrr_months(corrected, corrected.filter(in_month), products, path)
+    stored = incremental.read_monthly(spark, path)
+    assert stored.filter(F.col("month_date") == F.lit("2022-03-01").cast("date")).count() == 0
+    assert _same(stored, incremental.monthly_from_raw(corrected, products))
+    assert _files(path, "2022-02-01") == untouched
