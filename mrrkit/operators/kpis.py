@@ -77,14 +77,7 @@ def new_mrr(monthly: DataFrame) -> DataFrame:
     A client's first month comes from a windowed ``min`` over its rows (one
     shuffle by client; the mart has at most a few rows per client and month).
     """
-    first = F.min("month_date").over(Window.partitionBy("client_id"))
-    return (
-        monthly.withColumn("_first", first)
-        .filter(F.col("month_date") == F.col("_first"))
-        .groupBy("month_date")
-        .agg(from_units(F.sum(to_units(F.col("mrr")))).alias("new_mrr"))
-        .orderBy("month_date")
-    )
+    return _first_month_mrr(monthly).select("month_date", from_units(F.col("_new")).alias("new_mrr")).orderBy("month_date")
 
 
 def active_base(subscriptions: DataFrame, staged_orders: DataFrame) -> DataFrame:
@@ -297,30 +290,38 @@ def customer_ltv(monthly: DataFrame) -> DataFrame:
     )
 
 
+def _first_month_mrr(monthly: DataFrame) -> DataFrame:
+    first = F.min("month_date").over(Window.partitionBy("client_id"))
+    return (
+        monthly.withColumn("_first", first)
+        .filter(F.col("month_date") == F.col("_first"))
+        .groupBy("month_date")
+        .agg(F.sum(to_units(F.col("mrr"))).alias("_new"))
+    )
+
+
 def monthly_kpi_board(monthly: DataFrame, subscriptions: DataFrame, staged_orders: DataFrame) -> DataFrame:
     """One row per month with MRR, growth, new MRR, active clients, ARPU and churn.
 
-    Every input is already one row per month, so the joins are on a few
+    The figures equal those of the individual KPIs. Total MRR and active
+    clients come from one aggregate per month, which also feeds growth, ARPU
+    and the churn rate; the joins are between per-month tables of a few
     hundred rows.
     """
-    growth = mrr_growth(monthly).select("month_date", F.col("mrr").alias("total_mrr"), "mrr_growth_pct")
-    fresh = new_mrr(monthly)
-    per_client = arpu(monthly).select("month_date", "active_clients", "arpu")
-    churn = customer_churn_rate(monthly, subscriptions, staged_orders).select(
-        "month_date", "churned_clients", "churn_rate_pct"
-    )
-    board = growth.join(fresh, "month_date", "left").join(per_client, "month_date", "left").join(
-        churn, "month_date", "left"
+    per_month = _units_by_month(monthly).withColumn("_prev", F.lag("_units").over(Window.orderBy("month_date")))
+    board = per_month.join(_first_month_mrr(monthly), "month_date", "left").join(
+        churned_clients_by_month(subscriptions, staged_orders), "month_date", "left"
     )
+    churned = F.coalesce(F.col("churned_clients"), F.lit(0)).cast("long")
     return board.select(
         "month_date",
-        "total_mrr",
-        "mrr_growth_pct",
-        F.coalesce(F.col("new_mrr"), F.lit(0.0)).alias("new_mrr"),
+        from_units(F.col("_units")).alias("total_mrr"),
+        _growth_pct(F.col("_units"), F.col("_prev")).alias("mrr_growth_pct"),
+        from_units(F.coalesce(F.col("_new"), F.lit(0))).alias("new_mrr"),
         "active_clients",
-        "arpu",
-        "churned_clients",
-        "churn_rate_pct",
+        rounded_ratio(F.col("_units"), F.col("active_clients"), 4, 2).alias("arpu"),
+        churned.alias("churned_clients"),
+        rounded_ratio(churned * 100, F.col("active_clients"), 0, 2).alias("churn_rate_pct"),
     ).orderBy("month_date")
 
 

@@ -1,11 +1,10 @@
 """Profiling the raw exports before modelling.
 
 Every profile is a distributed aggregate: columns are reshaped to a long
-(column, value) form with ``explode`` and aggregated per column, so a
-profile reads its input once and only its results reach the driver. Exact
-quantiles use Spark's ``percentile``, which keeps one count per distinct
-value; :func:`approx_numeric_summary` swaps in ``percentile_approx`` for
-columns with too many distinct values.
+(column, value) form with ``explode`` and aggregated per column, so only
+results reach the driver. Exact quantiles come from :func:`exact_quantiles`,
+which never gathers a column's values (or its distinct values) in one task;
+:func:`approx_numeric_summary` uses a fixed-memory sketch instead.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mrrkit.functions.parsing import lenient_date
@@ -46,19 +45,69 @@ def column_profile(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(F.array(*rows)))
 
 
+#: Value buckets per group used to split the prefix sums of :func:`exact_quantiles`.
+QUANTILE_BUCKETS = 4096
+
+
+def exact_quantiles(values: DataFrame, keys: Sequence[str], quantiles: Sequence[float], buckets: int = QUANTILE_BUCKETS) -> DataFrame:
+    """Exact quantiles of ``value`` per group, interpolated at ``q * (count - 1)``.
+
+    Same results as Spark's ``percentile``, without its memory profile: the
+    rows are first counted per distinct value (a distributed aggregate), the
+    distinct values are cut into equal-width buckets per group, bucket totals
+    are prefix-summed (a small table, broadcast after a size check), and a
+    running count inside each bucket gives every distinct value its rank
+    range. No task holds more than one bucket of one group. The per-group
+    ranges and bucket offsets are aggregates (one row per group, and per
+    group and bucket); adaptive execution broadcasts them once their measured
+    size is under its threshold, and shuffle-joins them otherwise. Returns
+    ``keys`` plus one ``_q{i}`` column per quantile.
+    """
+    keys = list(keys)
+    v = F.col("value")
+    counts = values.filter(v.isNotNull()).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_c"))
+    ranges = counts.groupBy(*keys).agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"), F.sum("_c").alias("_n"))
+    width = F.col("_hi") - F.col("_lo")
+    bucket = F.when(width > 0, F.least(F.floor((v - F.col("_lo")) / width * buckets), F.lit(buckets - 1))).otherwise(F.lit(0))
+    counts = counts.join(ranges, keys).withColumn("_b", bucket.cast("int"))
+    totals = counts.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_b", F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_off"))
+    upto = Window.partitionBy(*keys, "_b").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.join(offsets, [*keys, "_b"]).withColumn("_end", F.col("_off") + F.sum("_c").over(upto))
+    start, end = F.col("_end") - F.col("_c"), F.col("_end")
+    aggs = []
+    for i, q in enumerate(quantiles):
+        pos = (F.col("_n") - 1).cast("double") * F.lit(float(q))
+        for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            aggs.append(F.max(F.when((start <= rank) & (rank < end), v)).alias(f"_{side}{i}"))
+        aggs.append(F.first(pos).alias(f"_pos{i}"))
+    picked = ranked.groupBy(*keys).agg(*aggs)
+    out = []
+    for i in range(len(quantiles)):
+        pos, lo, hi = F.col(f"_pos{i}"), F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        lower, higher = F.floor(pos), F.ceil(pos)
+        out.append(
+            F.when(lower == higher, lo).otherwise((higher - pos) * lo + (pos - lower) * hi).alias(f"_q{i}")
+        )
+    return picked.select(*keys, *out)
+
+
 def _summary(values: DataFrame, keys: Sequence[str], exact: bool, accuracy: int = 10000) -> DataFrame:
     v = F.col("value")
-    quant = (
-        F.percentile(v, list(QUARTILES)) if exact else F.percentile_approx(v, list(QUARTILES), accuracy)
-    )
-    return values.groupBy(*keys).agg(
+    stats = values.groupBy(*keys).agg(
         F.count(v).alias("count"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
-        quant.alias("_q"),
         F.max(v).alias("max"),
+        *([] if exact else [F.percentile_approx(v, list(QUARTILES), accuracy).alias("_q")]),
     )
+    if not exact:
+        return stats
+    quant = exact_quantiles(values, keys, QUARTILES)
+    quant = quant.select(*keys, F.array(*[F.col(f"_q{i}") for i in range(len(QUARTILES))]).alias("_q"))
+    return stats.join(quant, list(keys), "left")
 
 
 def numeric_columns(raw_orders: DataFrame) -> dict[str, Column]:

@@ -275,6 +275,11 @@ def _all_relations(x: Exports) -> dict[str, DataFrame]:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The 26 rules over relations computed in one query.
+
+    The staging orders, fact and monthly mart feed several rules each; Spark
+    reuses their shuffles inside the single plan instead of recomputing them.
+    """
     return checks.quality_report(_all_relations(_x(spark, folder)))
 
 

@@ -16,7 +16,7 @@ from mrrkit.functions.parsing import first_of_month, strict_date
 from mrrkit.operators import cleaning, marts
 from mrrkit.plans.joins import broadcast_if_bounded
 from mrrkit.plans.storage import read_months, replace_months, write_month_partitioned
-from mrrkit.session import ensure_checkpoint_dir
+from mrrkit.plans.lineage import materialize
 
 #: Upper bound on distinct months broadcast as a filter (about 800 years of months).
 MAX_BROADCAST_MONTHS = 10_000
@@ -72,14 +72,13 @@ def refresh_months(raw_orders: DataFrame, months: DataFrame, products: DataFrame
     """Recompute monthly MRR for ``months`` from all raw lines of those months and replace them.
 
     A month whose new result is empty is cleared; other months' stored files
-    are not touched. The month list and the recomputed rows are checkpointed
+    are not touched. The month list and the recomputed rows are materialised
     (both are small next to the raw lines), so the raw lines are read once.
     Rerunning gives the same table, so a refresh that stopped part way can
     simply be run again.
     """
-    ensure_checkpoint_dir(raw_orders.sparkSession)
-    months = months.checkpoint(eager=True)
-    fresh = monthly_from_raw(lines_in_months(raw_orders, months), products).checkpoint(eager=True)
+    months = materialize(months, "months")
+    fresh = materialize(monthly_from_raw(lines_in_months(raw_orders, months), products), "monthly")
     replace_months(fresh, path, months, "month_date", MRR_SCHEMA)
 
 
@@ -123,8 +122,7 @@ def recover_late_orders(raw_orders: DataFrame, products: DataFrame, path: str) -
     write does not read the table it replaces.
     """
     spark = raw_orders.sparkSession
-    ensure_checkpoint_dir(spark)
-    expected = monthly_from_raw(raw_orders, products).checkpoint(eager=True)
-    months = changed_months(expected, read_monthly(spark, path)).checkpoint(eager=True)
+    expected = materialize(monthly_from_raw(raw_orders, products), "monthly")
+    months = materialize(changed_months(expected, read_monthly(spark, path)), "months")
     fresh = expected.join(broadcast_if_bounded(months, MAX_BROADCAST_MONTHS), "month_date", "left_semi")
     replace_months(fresh, path, months, "month_date", MRR_SCHEMA)

@@ -18,7 +18,7 @@ from mrrkit.operators import cleaning, marts
 from mrrkit.plans import incremental
 from mrrkit.plans.joins import broadcast_if_bounded
 from mrrkit.plans.storage import replace_months
-from mrrkit.session import ensure_checkpoint_dir
+from mrrkit.plans.lineage import materialize
 from mrrkit.sources.exports import ORDER_EXPORT
 
 #: How late, in event time (order date), a copy of a line may arrive and still be recognised.
@@ -99,22 +99,21 @@ class MrrTableMaintainer:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ensure_checkpoint_dir(spark)
         typed = cleaning.dedup_orders(cleaning.clean_orders(batch))
         typed = typed.withColumn("order_month", F.trunc(F.col("orderdate"), "month"))
         months = typed.select(F.col("order_month").alias("month_date")).distinct()
-        months = months.checkpoint(eager=True)
+        months = materialize(months, "months")
         small_months = broadcast_if_bounded(months, incremental.MAX_BROADCAST_MONTHS)
         existing = self.landed(spark).join(
             small_months, F.col("order_month") == small_months["month_date"], "left_semi"
         )
-        new = _null_safe_anti(typed, existing, cleaning.ORDER_COLUMNS).checkpoint(eager=True)
+        new = materialize(_null_safe_anti(typed, existing, cleaning.ORDER_COLUMNS), "new-lines")
         new.write.mode("append").partitionBy("order_month").parquet(self.landed_dir)
         touched = self.landed(spark).join(
             small_months, F.col("order_month") == small_months["month_date"], "left_semi"
         ).drop("order_month")
         staged = cleaning.flag_revenue_valid(cleaning.dedup_orders(touched))
-        fresh = marts.mrr_monthly(marts.order_fact(staged, self.products)).checkpoint(eager=True)
+        fresh = materialize(marts.mrr_monthly(marts.order_fact(staged, self.products)), "monthly")
         replace_months(fresh, self.mrr_dir, months, "month_date", incremental.MRR_SCHEMA)
 
 

@@ -84,3 +84,17 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert sorted(map(tuple, base), key=str) == sorted(map(tuple, again), key=str)
     assert x.orders.count() > 0
+
+
+def test_exact_quantiles_match_spark_percentile(spark):
+    from mrrkit.operators.profiling import exact_quantiles
+
+    rows = [("a", float(v)) for v in [5, 1, 1, 2, 9, 9, 9, 3]] + [("b", 7.0), ("c", None), ("c", 4.0), ("c", 4.0)]
+    rows += [("d", float(i % 37) * 0.5) for i in range(2000)]
+    df = spark.createDataFrame(rows, "k string, value double")
+    qs = [0.0, 0.25, 0.5, 0.75, 1.0, 0.1]
+    got = {r.k: [r[f"_q{i}"] for i in range(len(qs))] for r in exact_quantiles(df, ["k"], qs, buckets=7).collect()}
+    want = {r.k: list(r.p) for r in df.groupBy("k").agg(F.percentile("value", qs).alias("p")).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k] == pytest.approx(want[k], rel=1e-12), k
