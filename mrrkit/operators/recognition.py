@@ -34,36 +34,25 @@ def mrr_spread(fact: DataFrame, through: str | dt.date = THROUGH) -> DataFrame:
     """Recognise each valid line's contribution in each of the ``ceil(term)`` months from its order month.
 
     A line without a positive term appears only in its order month, with 0.
-    Months after ``through`` are dropped before rows are multiplied: the
-    number of months a line spans is capped at ``through`` first, and lines
-    that share client, category, month, term, subscription and product are
-    summed before the explode, so the row expansion is as small as it can be.
+    The number of months a line spans is capped at ``through`` before the
+    explode, so months past it are never generated. The explode stays inside
+    the scan's stage and the partial aggregate right after it combines a
+    task's rows per (client, month, category, subscription, product) before
+    anything is shuffled; the term multiplies rows only within a task.
     """
     last = _date(through)
     valid = fact.filter(F.col("is_revenue_valid") & (F.col("order_month") <= last))
     term = F.col("duration_months")
     spans = F.when(term > 0, F.ceil(term).cast("long")).otherwise(F.lit(1))
     horizon = month_index(last) - month_index(F.col("order_month")) + 1
-    lines = valid.select(
+    spread = valid.select(
         "client_id",
         "product_cat_desc",
-        "order_month",
         "subscription_id",
         "product_id",
-        F.least(spans, horizon).alias("_months"),
         to_units(F.col("mrr_contribution")).alias("_units"),
-    )
-    grouped = lines.groupBy(
-        "client_id", "product_cat_desc", "order_month", "subscription_id", "product_id", "_months"
-    ).agg(F.sum("_units").alias("_units"))
-    spread = grouped.select(
-        "client_id",
-        "product_cat_desc",
-        "subscription_id",
-        "product_id",
-        "_units",
         "order_month",
-        F.explode(F.sequence(F.lit(0), (F.col("_months") - 1).cast("int"))).alias("_k"),
+        F.explode(F.sequence(F.lit(0), (F.least(spans, horizon) - 1).cast("int"))).alias("_k"),
     ).withColumn("_month", F.add_months(F.col("order_month"), F.col("_k")))
     return aggregate_mrr(spread, month_col="_month").select(*MRR_COLUMNS)
 
