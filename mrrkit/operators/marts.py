@@ -220,3 +220,50 @@ def mrr_by_category_month(monthly: DataFrame) -> DataFrame:
         from_units(F.sum(to_units(F.col("mrr")))).alias("mrr"),
         F.countDistinct("client_id").alias("clients"),
     )
+
+
+def category_mrr_movements(monthly: DataFrame) -> DataFrame:
+    """Each client's MRR in each product category against its previous observed month there.
+
+    The movement rules are those of :func:`mrr_movements`, applied per
+    (client, category) instead of per client, with a null category as its own
+    line: a client moving revenue from one category to another shows as
+    contraction or churn in one and new or expansion in the other.
+    """
+    by_line = Window.partitionBy("client_id", "product_cat_desc").orderBy("month_date")
+    lines = monthly.select("client_id", "month_date", "product_cat_desc", to_units(F.col("mrr")).alias("_units"))
+    lines = lines.withColumn("_prev", F.lag("_units").over(by_line))
+    u, p = F.col("_units"), F.col("_prev")
+    movement = (
+        F.when(p.isNull() & (u > 0), "new")
+        .when(p.isNotNull() & (u > p), "expansion")
+        .when(p.isNotNull() & (u < p) & (u > 0), "contraction")
+        .when(p.isNotNull() & (u == 0), "churn")
+        .otherwise("flat")
+    )
+    return lines.select(
+        "client_id",
+        "month_date",
+        "product_cat_desc",
+        from_units(u).alias("mrr"),
+        movement.alias("mrr_movement_type"),
+        from_units(u - F.coalesce(p, F.lit(0))).alias("mrr_change"),
+    )
+
+
+def category_mrr_waterfall(monthly: DataFrame) -> DataFrame:
+    """Per month, product category and movement type: clients, MRR and MRR change.
+
+    Rows are unique per (client, month, category) before grouping, so client
+    ids are counted without a distinct aggregate.
+    """
+    return (
+        category_mrr_movements(monthly)
+        .groupBy("month_date", "product_cat_desc", "mrr_movement_type")
+        .agg(
+            F.count("client_id").alias("clients"),
+            from_units(F.sum(to_units(F.col("mrr")))).alias("total_mrr"),
+            from_units(F.sum(to_units(F.col("mrr_change")))).alias("mrr_change"),
+        )
+        .orderBy("month_date", F.col("product_cat_desc").asc_nulls_first(), "mrr_movement_type")
+    )

@@ -114,6 +114,11 @@ def mrr_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
     return marts.mrr_by_category_month(_monthly(_x(spark, folder)))
 
 
+def category_mrr_waterfall(spark: SparkSession, folder: str) -> DataFrame:
+    """MRR movements per product category: which lines of business grow, shrink or churn."""
+    return marts.category_mrr_waterfall(_monthly(_x(spark, folder)))
+
+
 # -- KPIs --------------------------------------------------------------------
 
 
