@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mrrkit.functions.money import from_units, rounded_ratio, to_units
+from mrrkit.functions.money import contribution_units, from_units, rounded_ratio, to_units
 from mrrkit.functions.parsing import first_of_month
 
 #: Months after joining at which cohort retention is measured.
@@ -384,3 +384,72 @@ def approx_active_clients(monthly: DataFrame, rsd: float = 0.01) -> DataFrame:
         "active_clients",
         rounded_ratio(F.col("_units"), F.col("active_clients"), 4, 2).alias("arpu"),
     ).orderBy("month_date")
+
+
+def currency_mix(staged_orders: DataFrame) -> DataFrame:
+    """Order lines, revenue-valid lines and MRR contribution per currency (null its own row).
+
+    MRR adds up prices in every currency as if they were one; this report
+    sizes what that assumption hides. MRR is each valid line's monthly
+    contribution (price times quantity over a positive term, rounded half
+    away from zero to 4 places), summed exactly.
+    """
+    earns = F.col("is_revenue_valid") & (F.col("duration_months") > 0)
+    units = F.when(earns, contribution_units(F.col("productprice"), F.col("quantity"), F.col("duration_months")))
+    return (
+        staged_orders.groupBy("currency")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(F.col("is_revenue_valid")).alias("valid_lines"),
+            from_units(F.coalesce(F.sum(units), F.lit(0))).alias("mrr"),
+        )
+        .orderBy(F.col("currency").asc_nulls_first())
+    )
+
+
+def churn_by_segment(monthly: DataFrame, customers: DataFrame, subscriptions: DataFrame, staged_orders: DataFrame) -> DataFrame:
+    """KPI 7 per cleaned customer segment: active clients, churned clients and the churn rate.
+
+    A client counts under every segment its customer records carry (a null
+    segment is its own group); clients without a customer record are left
+    out. Active and churned clients are defined as in
+    :func:`customer_churn_rate`. Customer records are reduced to distinct
+    (client, segment) pairs before the joins, so repeated records do not
+    multiply clients.
+    """
+    segments = customers.select("client_id", "segment").distinct()
+    active = (
+        monthly.select("client_id", "month_date").distinct()
+        .join(segments, "client_id")
+        .groupBy("month_date", "segment")
+        .agg(F.countDistinct("client_id").alias("active_clients"))
+    )
+    churned_subs = (
+        subscriptions.filter(F.col("is_churned"))
+        .select("subscription_id", first_of_month(F.col("expire_date")).alias("month_date"))
+        .distinct()
+    )
+    holders = (
+        staged_orders.select("subscription_id", "client_id").filter(F.col("subscription_id").isNotNull()).distinct()
+    )
+    churned = (
+        churned_subs.join(holders, "subscription_id")
+        .select("client_id", "month_date")
+        .distinct()
+        .join(segments, "client_id")
+        .groupBy("month_date", "segment")
+        .agg(F.countDistinct("client_id").alias("churned_clients"))
+    )
+    joined = active.join(
+        churned,
+        (active["month_date"] == churned["month_date"]) & active["segment"].eqNullSafe(churned["segment"]),
+        "left",
+    )
+    n = F.coalesce(churned["churned_clients"], F.lit(0)).cast("long")
+    return joined.select(
+        active["month_date"],
+        active["segment"],
+        "active_clients",
+        n.alias("churned_clients"),
+        rounded_ratio(n * 100, F.col("active_clients"), 0, 2).alias("churn_rate_pct"),
+    ).orderBy("month_date", F.col("segment").asc_nulls_first())

@@ -170,6 +170,17 @@ def monthly_kpi_board(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.monthly_kpi_board(_monthly(x), _subscription_dim(x), cleaning.stage_orders(x.orders))
 
 
+def currency_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return kpis.currency_mix(cleaning.stage_orders(_x(spark, folder).orders))
+
+
+def churn_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return kpis.churn_by_segment(
+        _monthly(x), cleaning.clean_customers(x.customers), _subscription_dim(x), cleaning.stage_orders(x.orders)
+    )
+
+
 def at_risk_by_expiry_month(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.at_risk_by_expiry_month(_subscription_dim(_x(spark, folder)))
 
