@@ -100,8 +100,20 @@ def dedup_orders(orders: DataFrame) -> DataFrame:
 
 
 def revenue_valid(price: Column, quantity: Column, recurring: Column, min_price: float = PLACEHOLDER_PRICE) -> Column:
-    """True exactly when price > min_price, quantity > 0 and the line recurs; never null."""
-    return F.coalesce((price > F.lit(min_price)) & (quantity > 0) & (recurring == 1), F.lit(False))
+    """True exactly when price > min_price, quantity > 0 and the line recurs; never null.
+
+    Written as a plain conjunction with explicit not-null tests (false, never
+    null, when an input is null), so a filter on it is pushed into the
+    Parquet scan, where row-group statistics can skip placeholder lines.
+    """
+    return (
+        price.isNotNull()
+        & quantity.isNotNull()
+        & recurring.isNotNull()
+        & (price > F.lit(min_price))
+        & (quantity > 0)
+        & (recurring == 1)
+    )
 
 
 def flag_revenue_valid(orders: DataFrame, min_price: float = PLACEHOLDER_PRICE) -> DataFrame:
