@@ -90,3 +90,23 @@ def test_streamed_mrr_table_equals_batch_and_survives_replay(spark, scratch):
     assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
     assert spark.read.parquet(landed).count() == 13
     assert again.filter(F.col("client_id") == 1).count() == 4
+
+
+def test_stream_resumes_from_checkpoint_when_more_files_arrive(spark, scratch):
+    batches = [
+        [_line("A", "2024-05-01", "2024-05-01"), _line("A", "2024-05-01", "2024-05-01")],
+        [_line("B", "2024-05-03", "2024-05-03"), _line("A", "2024-05-01", "2024-05-04")],
+        [_line("C", "2024-05-06", "2024-05-06"), _line("B", "2024-05-03", "2024-05-07")],
+    ]
+    landing, sink, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    _land(spark, landing, batches[:2])
+    streaming.land_deduplicated(streaming.read_order_stream(spark, landing), sink, ckpt)
+    first = {r.ordercode for r in spark.read.schema(streaming.landed_schema(spark)).parquet(sink).collect()}
+    assert first == {"A", "B"}
+    _land(spark, f"{scratch}/more", [batches[2]])
+    part = f"{scratch}/more/batch-000.parquet"
+    os.utime(part, (1_000_000 + 10 * 60, 1_000_000 + 10 * 60))
+    os.link(part, f"{landing}/batch-002.parquet")
+    streaming.land_deduplicated(streaming.read_order_stream(spark, landing), sink, ckpt)
+    got = spark.read.schema(streaming.landed_schema(spark)).parquet(sink)
+    assert sorted(r.ordercode for r in got.collect()) == ["A", "B", "C"]
