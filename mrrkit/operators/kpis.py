@@ -407,21 +407,26 @@ def currency_mix(staged_orders: DataFrame) -> DataFrame:
     )
 
 
-def churn_by_segment(monthly: DataFrame, customers: DataFrame, subscriptions: DataFrame, staged_orders: DataFrame) -> DataFrame:
-    """KPI 7 per cleaned customer segment: active clients, churned clients and the churn rate.
-
-    A client counts under every segment its customer records carry (a null
-    segment is its own group); clients without a customer record are left
-    out. Active and churned clients are defined as in
-    :func:`customer_churn_rate`. Customer records are reduced to distinct
-    (client, segment) pairs before the joins, so repeated records do not
-    multiply clients.
+def churn_by_customer_attribute(
+    monthly: DataFrame,
+    customers: DataFrame,
+    subscriptions: DataFrame,
+    staged_orders: DataFrame,
+    attribute: str,
+) -> DataFrame:
+    """KPI 7 per value of a cleaned customer attribute (segment, country, ...).
+
+    A client counts under every value its customer records carry (a null
+    value is its own group); clients without a customer record are left out.
+    Active and churned clients are defined as in :func:`customer_churn_rate`.
+    Customer records are reduced to distinct (client, value) pairs before the
+    joins, so repeated records do not multiply clients.
     """
-    segments = customers.select("client_id", "segment").distinct()
+    values = customers.select("client_id", attribute).distinct()
     active = (
         monthly.select("client_id", "month_date").distinct()
-        .join(segments, "client_id")
-        .groupBy("month_date", "segment")
+        .join(values, "client_id")
+        .groupBy("month_date", attribute)
         .agg(F.countDistinct("client_id").alias("active_clients"))
     )
     churned_subs = (
@@ -436,20 +441,30 @@ def churn_by_segment(monthly: DataFrame, customers: DataFrame, subscriptions: Da
         churned_subs.join(holders, "subscription_id")
         .select("client_id", "month_date")
         .distinct()
-        .join(segments, "client_id")
-        .groupBy("month_date", "segment")
+        .join(values, "client_id")
+        .groupBy("month_date", attribute)
         .agg(F.countDistinct("client_id").alias("churned_clients"))
     )
     joined = active.join(
         churned,
-        (active["month_date"] == churned["month_date"]) & active["segment"].eqNullSafe(churned["segment"]),
+        (active["month_date"] == churned["month_date"]) & active[attribute].eqNullSafe(churned[attribute]),
         "left",
     )
     n = F.coalesce(churned["churned_clients"], F.lit(0)).cast("long")
     return joined.select(
         active["month_date"],
-        active["segment"],
+        active[attribute],
         "active_clients",
         n.alias("churned_clients"),
         rounded_ratio(n * 100, F.col("active_clients"), 0, 2).alias("churn_rate_pct"),
-    ).orderBy("month_date", F.col("segment").asc_nulls_first())
+    ).orderBy("month_date", F.col(attribute).asc_nulls_first())
+
+
+def churn_by_segment(monthly: DataFrame, customers: DataFrame, subscriptions: DataFrame, staged_orders: DataFrame) -> DataFrame:
+    """KPI 7 per cleaned customer segment."""
+    return churn_by_customer_attribute(monthly, customers, subscriptions, staged_orders, "segment")
+
+
+def churn_by_country(monthly: DataFrame, customers: DataFrame, subscriptions: DataFrame, staged_orders: DataFrame) -> DataFrame:
+    """KPI 7 per cleaned customer country (``UNKNOWN`` where the export had none)."""
+    return churn_by_customer_attribute(monthly, customers, subscriptions, staged_orders, "client_country")

@@ -181,6 +181,13 @@ def churn_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def churn_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    x = _x(spark, folder)
+    return kpis.churn_by_country(
+        _monthly(x), cleaning.clean_customers(x.customers), _subscription_dim(x), cleaning.stage_orders(x.orders)
+    )
+
+
 def at_risk_by_expiry_month(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.at_risk_by_expiry_month(_subscription_dim(_x(spark, folder)))
 
