@@ -470,6 +470,16 @@ def write_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.read_monthly(spark, monthly_path)
 
 
+def write_spread_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Store term-spread MRR by month, clustered by client and category; return it read back.
+
+    Dashboards of recognised revenue then read only the months they show.
+    """
+    path = _store(spark, "partitioned/fct_mrr_spread")
+    storage.write_month_partitioned(recognition.mrr_spread(_fact(_x(spark, folder)), THROUGH), path, "month_date")
+    return incremental.read_monthly(spark, path)
+
+
 def refresh_mrr_months(spark: SparkSession, folder: str) -> DataFrame:
     """Store monthly MRR from lines loaded before the cutoff, then refresh the months later lines touch."""
     x = _x(spark, folder)
