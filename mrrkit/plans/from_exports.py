@@ -24,8 +24,8 @@ from mrrkit.sources.tables import publish_table, publish_view
 #: Last month of the term-spread and calendar-month views.
 THROUGH = recognition.THROUGH
 
-#: Lines loaded at or after this instant are "new" for the incremental refresh job.
-REFRESH_CUTOFF = "2024-07-01 00:00:00"
+#: Lines loaded at or after this instant (UTC) are "new" for the incremental refresh job.
+REFRESH_CUTOFF = "2024-07-01T00:00:00Z"
 
 
 def _x(spark: SparkSession, folder: str) -> Exports:
