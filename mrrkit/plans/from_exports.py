@@ -386,7 +386,10 @@ def explore_raw_exports(spark: SparkSession, folder: str) -> DataFrame:
     Rows are (export, profile, item, metric, value): column profiles of every
     export, numeric summaries of the order columns, the defect counts of the
     order lines, the placeholder/zero-quantity overlap, the expiry split of
-    subscriptions and the number of orphan keys of each kind.
+    subscriptions, orphan keys of each kind, text summaries of the catalogue,
+    subscription date summaries (as microseconds since the epoch), segment
+    frequencies, the largest contract terms, placeholder lines per raw
+    category and the raw status mix of unexpired subscriptions.
     """
     x = _x(spark, folder)
 
@@ -411,6 +414,19 @@ def explore_raw_exports(spark: SparkSession, folder: str) -> DataFrame:
     parts.append(rows(split, "subscription_export", "expiry_split", "item", ["unexpired", "expired"]))
     orphans = profiling.orphan_keys(x.orders, x.products, x.subscriptions).groupBy("key_name").agg(F.count(F.lit(1)).alias("orphans"))
     parts.append(rows(orphans, "order_export", "orphan_keys", "key_name", ["orphans"]))
+    parts.append(rows(profiling.text_summary(x.products), "product_export", "text_summary", "column_name", ["count", "unique", "freq"]))
+    dates = profiling.date_summary(x.subscriptions, ["creation_date", "start_date", "expire_date"]).select(
+        "column_name", "count", *[F.unix_micros(F.col(c)).alias(c) for c in ("mean", "min", "p25", "p50", "p75", "max")]
+    )
+    parts.append(rows(dates, "subscription_export", "date_summary_micros", "column_name", ["count", "mean", "min", "p25", "p50", "p75", "max"]))
+    segments = profiling.value_counts(x.customers, "segment")
+    parts.append(rows(segments, "customer_export", "segment_counts", "value", ["count", "share"]))
+    terms = profiling.largest_value_counts(x.orders, F.col("duration_months").try_cast("double"), 10)
+    parts.append(rows(terms, "order_export", "largest_terms", "value", ["count"]))
+    placeholder = profiling.placeholder_by_category(x.orders, x.products)
+    parts.append(rows(placeholder, "order_export", "placeholder_by_raw_category", "product_cat_desc", ["lines"]))
+    mix = profiling.unexpired_status_mix(x.subscriptions, REPORT_DATE)
+    parts.append(rows(mix, "subscription_export", "unexpired_status_mix", "status", ["count"]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
