@@ -40,30 +40,37 @@ def _store(spark: SparkSession, job: str) -> str:
 
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines typed (dates, ids, terms as numbers); every row kept; unreadable values fail the job."""
     return cleaning.clean_orders(_x(spark, folder).orders)
 
 
 def dedup_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct typed order line; splits and repricings sharing an order code stay."""
     return cleaning.dedup_orders(cleaning.clean_orders(_x(spark, folder).orders))
 
 
 def flag_revenue_valid(spark: SparkSession, folder: str) -> DataFrame:
+    """The staging orders: deduplicated lines with is_revenue_valid."""
     return cleaning.stage_orders(_x(spark, folder).orders)
 
 
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer records with country defaulted, join date parsed, segment normalised and the migration cohort flagged."""
     return cleaning.clean_customers(_x(spark, folder).customers)
 
 
 def clean_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue without code-less rows, ids typed, text trimmed, stray category commas stripped."""
     return cleaning.clean_products(_x(spark, folder).products)
 
 
 def clean_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscriptions with dates parsed, the trimmed status and the raw status carried."""
     return cleaning.clean_subscriptions(_x(spark, folder).subscriptions)
 
 
 def classify_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscriptions with their six-value status class and at-risk flag at the report date."""
     return cleaning.stage_subscriptions(_x(spark, folder).subscriptions, REPORT_DATE)
 
 
@@ -71,10 +78,12 @@ def classify_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension: cleaned customers plus the join month (cohort key)."""
     return marts.customer_dim(cleaning.clean_customers(_x(spark, folder).customers))
 
 
 def product_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """The product dimension: the seven cleaned catalogue columns."""
     return marts.product_dim(cleaning.clean_products(_x(spark, folder).products))
 
 
@@ -83,6 +92,7 @@ def _subscription_dim(x: Exports, keep_raw_status: bool = False) -> DataFrame:
 
 
 def subscription_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """The subscription dimension: classified subscriptions plus is_churned (30-day grace)."""
     return _subscription_dim(_x(spark, folder))
 
 
@@ -91,6 +101,7 @@ def _fact(x: Exports) -> DataFrame:
 
 
 def order_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The order-line fact: category, order month and each line's monthly contribution."""
     return _fact(_x(spark, folder))
 
 
@@ -99,18 +110,22 @@ def _monthly(x: Exports) -> DataFrame:
 
 
 def mrr_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly MRR per client, month and category, with subscription and product counts."""
     return _monthly(_x(spark, folder))
 
 
 def mrr_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Each client month against the client's previous observed month, with its movement type."""
     return marts.mrr_movements(_monthly(_x(spark, folder)))
 
 
 def mrr_waterfall(spark: SparkSession, folder: str) -> DataFrame:
+    """MRR waterfall: clients, MRR and change per month and movement type."""
     return marts.mrr_waterfall(marts.mrr_movements(_monthly(_x(spark, folder))))
 
 
 def mrr_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
+    """MRR and paying clients per month and product category."""
     return marts.mrr_by_category_month(_monthly(_x(spark, folder)))
 
 
@@ -123,58 +138,71 @@ def category_mrr_waterfall(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def total_mrr(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI 1: total MRR per month."""
     return kpis.total_mrr(_monthly(_x(spark, folder)))
 
 
 def mrr_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI 2: month-over-month MRR growth in percent."""
     return kpis.mrr_growth(_monthly(_x(spark, folder)))
 
 
 def new_mrr(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI 3: MRR of clients in their first observed month."""
     return kpis.new_mrr(_monthly(_x(spark, folder)))
 
 
 def active_base(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI 4: active subscriptions and the distinct clients holding them."""
     x = _x(spark, folder)
     return kpis.active_base(_subscription_dim(x), cleaning.stage_orders(x.orders))
 
 
 def arpu(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI 5: MRR per distinct client with MRR, per month."""
     return kpis.arpu(_monthly(_x(spark, folder)))
 
 
 def churned_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI 6: churned subscriptions per month of expiry."""
     return kpis.churned_subscriptions(_subscription_dim(_x(spark, folder)))
 
 
 def customer_churn_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI 7: clients with a churning subscription as a percent of clients with MRR."""
     x = _x(spark, folder)
     return kpis.customer_churn_rate(_monthly(x), _subscription_dim(x), cleaning.stage_orders(x.orders))
 
 
 def cross_sell_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI 8: share of clients with MRR in two or more categories."""
     return kpis.cross_sell_rate(_monthly(_x(spark, folder)))
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI 9: clients with MRR 0, 3, 6 and 12 months after their join month, per cohort."""
     x = _x(spark, folder)
     return kpis.cohort_retention(marts.customer_dim(cleaning.clean_customers(x.customers)), _monthly(x))
 
 
 def customer_ltv(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI 10: average lifespan, average summed MRR, their ratio and the simplified LTV."""
     return kpis.customer_ltv(_monthly(_x(spark, folder)))
 
 
 def monthly_kpi_board(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per month with the monthly KPIs side by side."""
     x = _x(spark, folder)
     return kpis.monthly_kpi_board(_monthly(x), _subscription_dim(x), cleaning.stage_orders(x.orders))
 
 
 def currency_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, valid lines and MRR contribution per currency."""
     return kpis.currency_mix(cleaning.stage_orders(_x(spark, folder).orders))
 
 
 def churn_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI 7 per cleaned customer segment."""
     x = _x(spark, folder)
     return kpis.churn_by_segment(
         _monthly(x), cleaning.clean_customers(x.customers), _subscription_dim(x), cleaning.stage_orders(x.orders)
@@ -182,6 +210,7 @@ def churn_by_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def churn_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """KPI 7 per cleaned customer country."""
     x = _x(spark, folder)
     return kpis.churn_by_country(
         _monthly(x), cleaning.clean_customers(x.customers), _subscription_dim(x), cleaning.stage_orders(x.orders)
@@ -189,23 +218,28 @@ def churn_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def at_risk_by_expiry_month(spark: SparkSession, folder: str) -> DataFrame:
+    """At-risk subscriptions per month of expiry, with the churned among them."""
     return kpis.at_risk_by_expiry_month(_subscription_dim(_x(spark, folder)))
 
 
 def subscription_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscriptions per status class with churned, at-risk and missing-status counts."""
     return kpis.subscription_status_summary(_subscription_dim(_x(spark, folder), keep_raw_status=True))
 
 
 def documented_active_base(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscriptions active by the written definition, per status class."""
     return kpis.documented_active_base(cleaning.stage_subscriptions(_x(spark, folder).subscriptions, REPORT_DATE), REPORT_DATE)
 
 
 def retention_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort retention in percent of everyone who joined, without the migration cohort."""
     x = _x(spark, folder)
     return kpis.retention_rates(marts.customer_dim(cleaning.clean_customers(x.customers)), _monthly(x))
 
 
 def approx_active_clients(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: exact MRR with approximate distinct clients and ARPU, for very large histories."""
     return kpis.approx_active_clients(_monthly(_x(spark, folder)))
 
 
@@ -213,27 +247,33 @@ def approx_active_clients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mrr_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """MRR with each line recognised in every month of its term, through 2024-12."""
     return recognition.mrr_spread(_fact(_x(spark, folder)), THROUGH)
 
 
 def total_recognized_mrr(spark: SparkSession, folder: str) -> DataFrame:
+    """Total term-spread MRR per month."""
     return kpis.total_mrr(recognition.mrr_spread(_fact(_x(spark, folder)), THROUGH))
 
 
 def calendar_waterfall(spark: SparkSession, folder: str) -> DataFrame:
+    """Waterfall over calendar months, with churn to zero and reactivation, reconciling to total MRR."""
     return recognition.calendar_waterfall(_monthly(_x(spark, folder)), THROUGH)
 
 
 def recognized_mrr_waterfall(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar waterfall of term-spread MRR."""
     spread = recognition.mrr_spread(_fact(_x(spark, folder)), THROUGH)
     return recognition.calendar_waterfall(spread, THROUGH)
 
 
 def mrr_net_of_refunds(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly MRR with recurring refunds netted in the month recorded."""
     return recognition.mrr_net_of_refunds(_fact(_x(spark, folder)))
 
 
 def net_total_mrr(spark: SparkSession, folder: str) -> DataFrame:
+    """Total MRR per month net of recurring refunds."""
     return kpis.total_mrr(recognition.mrr_net_of_refunds(_fact(_x(spark, folder))))
 
 
@@ -241,6 +281,7 @@ def net_total_mrr(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging order rows with a required column null (rule check)."""
     return checks.check_not_null(cleaning.stage_orders(_x(spark, folder).orders))
 
 
@@ -259,22 +300,27 @@ def _unique_relations(x: Exports) -> dict[str, tuple[DataFrame, str]]:
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated ids in the staging relations and dimensions (rule check)."""
     return checks.check_unique(_unique_relations(_x(spark, folder)))
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscriptions with a status class outside the six accepted ones (rule check)."""
     return checks.check_accepted_values(cleaning.stage_subscriptions(_x(spark, folder).subscriptions, REPORT_DATE))
 
 
 def check_mrr_non_negative(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly MRR rows with negative MRR (rule check)."""
     return checks.check_mrr_non_negative(_monthly(_x(spark, folder)))
 
 
 def check_valid_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue-valid lines at or below the placeholder price (rule check)."""
     return checks.check_valid_price(cleaning.stage_orders(_x(spark, folder).orders))
 
 
 def check_clients_exist(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly MRR rows whose client has no customer record (rule check)."""
     x = _x(spark, folder)
     return checks.check_clients_exist(_monthly(x), marts.customer_dim(cleaning.clean_customers(x.customers)))
 
@@ -307,20 +353,24 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconcile_mrr(spark: SparkSession, folder: str) -> DataFrame:
+    """Grain keys where monthly MRR and the sum of its order lines disagree."""
     x = _x(spark, folder)
     fact = _fact(x)
     return checks.reconcile_mrr(fact, marts.mrr_monthly(fact))
 
 
 def hierarchy_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Product hierarchy members mapped to more than one parent."""
     return checks.hierarchy_conflicts(cleaning.clean_products(_x(spark, folder).products))
 
 
 def ordercode_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """Order codes carrying several deduplicated lines (splits and repricings)."""
     return checks.ordercode_splits(cleaning.stage_orders(_x(spark, folder).orders))
 
 
 def order_issue_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and share of each known defect among raw order lines."""
     return checks.order_issue_report(_x(spark, folder).orders)
 
 
@@ -328,54 +378,66 @@ def order_issue_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, row count and non-null count per raw order column."""
     return profiling.column_profile(_x(spark, folder).orders)
 
 
 def numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, deviation, min, exact quartiles and max of the numeric order columns."""
     return profiling.numeric_summary(_x(spark, folder).orders)
 
 
 def approx_numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric summary of price and quantity with approximate quartiles."""
     return profiling.approx_numeric_summary(_x(spark, folder).orders)
 
 
 def text_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-null, distinct, most frequent value and its frequency per catalogue column."""
     return profiling.text_summary(_x(spark, folder).products)
 
 
 def date_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, min, quartiles and max of the subscription dates, as instants."""
     return profiling.date_summary(_x(spark, folder).subscriptions, ["creation_date", "start_date", "expire_date"])
 
 
 def value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequencies and shares of raw customer segments."""
     return profiling.value_counts(_x(spark, folder).customers, "segment")
 
 
 def largest_value_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the ten largest contract terms."""
     orders = _x(spark, folder).orders
     return profiling.largest_value_counts(orders, F.col("duration_months").try_cast("double"), 10)
 
 
 def placeholder_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Placeholder-priced lines per raw product category text."""
     x = _x(spark, folder)
     return profiling.placeholder_by_category(x.orders, x.products)
 
 
 def predicate_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines at the placeholder price, with zero quantity, both, and each alone."""
     return profiling.predicate_overlap(
         _x(spark, folder).orders, F.col("productprice") == 0.01, F.col("quantity") == 0
     )
 
 
 def expiry_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscriptions not yet expired and already expired at the report date."""
     return profiling.expiry_split(_x(spark, folder).subscriptions, REPORT_DATE)
 
 
 def unexpired_status_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw status frequencies among unexpired subscriptions."""
     return profiling.unexpired_status_mix(_x(spark, folder).subscriptions, REPORT_DATE)
 
 
 def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Product and subscription ids named by order lines but missing from their exports."""
     x = _x(spark, folder)
     return profiling.orphan_keys(x.orders, x.products, x.subscriptions)
 
@@ -447,14 +509,17 @@ def publish_table_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_raw_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the four raw exports unchanged as bronze tables; rows read and written per export."""
     return build.land_raw_exports(_x(spark, folder), _store(spark, "bronze"))
 
 
 def build_staging_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the four staging relations by name; their row counts."""
     return build.build_staging_layer(_x(spark, folder), REPORT_DATE)
 
 
 def build_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the six marts, each replacing the last build; their row counts."""
     return build.build_marts(_x(spark, folder), _store(spark, "marts"), REPORT_DATE)
 
 
@@ -468,6 +533,7 @@ def build_and_test(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_kpi_framework(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the marts, then store the ten KPI results for reporting; their row counts."""
     x = _x(spark, folder)
     store = _store(spark, "marts")
     build.build_marts(x, store, REPORT_DATE).collect()
