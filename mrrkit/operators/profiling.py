@@ -49,7 +49,17 @@ def column_profile(df: DataFrame) -> DataFrame:
 QUANTILE_BUCKETS = 4096
 
 
-def exact_quantiles(values: DataFrame, keys: Sequence[str], quantiles: Sequence[float], buckets: int = QUANTILE_BUCKETS) -> DataFrame:
+#: Largest (group, bucket) table broadcast when the caller bounds the number of groups.
+MAX_BROADCAST_BUCKET_ROWS = 1_000_000
+
+
+def exact_quantiles(
+    values: DataFrame,
+    keys: Sequence[str],
+    quantiles: Sequence[float],
+    buckets: int = QUANTILE_BUCKETS,
+    groups_at_most: int | None = None,
+) -> DataFrame:
     """Exact quantiles of ``value`` per group, interpolated at ``q * (count - 1)``.
 
     Same results as Spark's ``percentile``, without its memory profile: the
@@ -58,23 +68,29 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], quantiles: Sequence[
     are prefix-summed (a small table, broadcast after a size check), and a
     running count inside each bucket gives every distinct value its rank
     range. No task holds more than one bucket of one group. The per-group
-    ranges and bucket offsets are aggregates (one row per group, and per
-    group and bucket); adaptive execution broadcasts them once their measured
-    size is under its threshold, and shuffle-joins them otherwise. Returns
+    ranges and bucket offsets have one row per group (and bucket): when the
+    caller bounds the number of groups (``groups_at_most``, e.g. a fixed list
+    of columns) and the bound times ``buckets`` is small, they are broadcast;
+    otherwise adaptive execution decides from their measured size. Returns
     ``keys`` plus one ``_q{i}`` column per quantile.
     """
+    bounded = groups_at_most is not None and groups_at_most * buckets <= MAX_BROADCAST_BUCKET_ROWS
+
+    def small(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if bounded else df
+
     keys = list(keys)
     v = F.col("value")
     counts = values.filter(v.isNotNull()).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_c"))
     ranges = counts.groupBy(*keys).agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"), F.sum("_c").alias("_n"))
     width = F.col("_hi") - F.col("_lo")
     bucket = F.when(width > 0, F.least(F.floor((v - F.col("_lo")) / width * buckets), F.lit(buckets - 1))).otherwise(F.lit(0))
-    counts = counts.join(ranges, keys).withColumn("_b", bucket.cast("int"))
+    counts = counts.join(small(ranges), keys).withColumn("_b", bucket.cast("int"))
     totals = counts.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_b", F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_off"))
     upto = Window.partitionBy(*keys, "_b").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.join(offsets, [*keys, "_b"]).withColumn("_end", F.col("_off") + F.sum("_c").over(upto))
+    ranked = counts.join(small(offsets), [*keys, "_b"]).withColumn("_end", F.col("_off") + F.sum("_c").over(upto))
     start, end = F.col("_end") - F.col("_c"), F.col("_end")
     aggs = []
     for i, q in enumerate(quantiles):
@@ -93,7 +109,7 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], quantiles: Sequence[
     return picked.select(*keys, *out)
 
 
-def _summary(values: DataFrame, keys: Sequence[str], exact: bool, accuracy: int = 10000) -> DataFrame:
+def _summary(values: DataFrame, keys: Sequence[str], exact: bool, accuracy: int = 10000, groups_at_most: int | None = None) -> DataFrame:
     v = F.col("value")
     stats = values.groupBy(*keys).agg(
         F.count(v).alias("count"),
@@ -105,7 +121,7 @@ def _summary(values: DataFrame, keys: Sequence[str], exact: bool, accuracy: int
     )
     if not exact:
         return stats
-    quant = exact_quantiles(values, keys, QUARTILES)
+    quant = exact_quantiles(values, keys, QUARTILES, groups_at_most=groups_at_most)
     quant = quant.select(*keys, F.array(*[F.col(f"_q{i}") for i in range(len(QUARTILES))]).alias("_q"))
     return stats.join(quant, list(keys), "left")
 
@@ -132,7 +148,7 @@ def numeric_summary(raw_orders: DataFrame, columns: dict[str, Column] | None = N
     unlinked = sub.isNull() | (sub == "NULL")
     scopes = F.filter(F.array(F.lit("all"), F.when(unlinked, F.lit("unlinked"))), lambda s: s.isNotNull())
     values = _long_form(raw_orders, cols, [F.explode(scopes).alias("scope")])
-    stats = _summary(values, ["scope", "column_name"], exact=True)
+    stats = _summary(values, ["scope", "column_name"], exact=True, groups_at_most=2 * len(cols))
     return stats.select(
         "scope", "column_name", "count", "mean", "std", "min",
         F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max",
@@ -177,7 +193,7 @@ def date_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     fraction of a day becomes a time of day.
     """
     values = _long_form(df, {c: F.unix_date(lenient_date(F.col(c))).cast("double") for c in columns})
-    stats = _summary(values, ["column_name"], exact=True)
+    stats = _summary(values, ["column_name"], exact=True, groups_at_most=len(columns))
 
     def instant(days: Column) -> Column:
         return F.timestamp_micros(F.round(days * F.lit(float(MICROS_PER_DAY))).cast("long"))

@@ -93,8 +93,10 @@ def test_exact_quantiles_match_spark_percentile(spark):
     rows += [("d", float(i % 37) * 0.5) for i in range(2000)]
     df = spark.createDataFrame(rows, "k string, value double")
     qs = [0.0, 0.25, 0.5, 0.75, 1.0, 0.1]
-    got = {r.k: [r[f"_q{i}"] for i in range(len(qs))] for r in exact_quantiles(df, ["k"], qs, buckets=7).collect()}
     want = {r.k: list(r.p) for r in df.groupBy("k").agg(F.percentile("value", qs).alias("p")).collect()}
-    assert got.keys() == want.keys()
-    for k in want:
-        assert got[k] == pytest.approx(want[k], rel=1e-12), k
+    for bound in (None, 4):
+        result = exact_quantiles(df, ["k"], qs, buckets=7, groups_at_most=bound)
+        got = {r.k: [r[f"_q{i}"] for i in range(len(qs))] for r in result.collect()}
+        assert got.keys() == want.keys()
+        for k in want:
+            assert got[k] == pytest.approx(want[k], rel=1e-12), k
