@@ -6,7 +6,8 @@ Parquet dataset per export (``order_export``, ``customer_export``,
 compose the operators with the business defaults: report date 2025-01-01,
 placeholder price 0.01, a 30-day churn grace period and term-spread views
 through 2024-12-01. Jobs that store tables write under the session's store
-folder (:func:`mrrkit.session.store_root`).
+folder (:func:`mrrkit.session.store_root`), each job in a folder of its own,
+so one job's rebuild never replaces files another job's result still reads.
 """
 
 from __future__ import annotations
@@ -520,7 +521,7 @@ def build_staging_layer(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Store the six marts, each replacing the last build; their row counts."""
-    return build.build_marts(_x(spark, folder), _store(spark, "marts"), REPORT_DATE)
+    return build.build_marts(_x(spark, folder), _store(spark, "build_marts"), REPORT_DATE)
 
 
 def build_and_test(spark: SparkSession, folder: str) -> DataFrame:
@@ -529,13 +530,13 @@ def build_and_test(spark: SparkSession, folder: str) -> DataFrame:
     Use :func:`mrrkit.plans.build.require_passing` (or the command line) to
     turn a failing report into a failed run.
     """
-    return build.build_and_test(_x(spark, folder), _store(spark, "marts"), REPORT_DATE)
+    return build.build_and_test(_x(spark, folder), _store(spark, "build_and_test"), REPORT_DATE)
 
 
 def run_kpi_framework(spark: SparkSession, folder: str) -> DataFrame:
     """Build the marts, then store the ten KPI results for reporting; their row counts."""
     x = _x(spark, folder)
-    store = _store(spark, "marts")
+    store = _store(spark, "kpi_framework")
     build.build_marts(x, store, REPORT_DATE).collect()
     return build.run_kpi_framework(x, store, REPORT_DATE)
 
