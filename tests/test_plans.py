@@ -45,3 +45,20 @@ def test_month_range_reads_only_its_partitions(spark, sf001, scratch):
     assert "2024-01-01" in scan[0] and "2024-03-01" in scan[0]
     months = {r.month_date.isoformat() for r in df.select("month_date").distinct().collect()}
     assert months == {"2024-01-01", "2024-02-01", "2024-03-01"}
+
+
+def test_dedup_shuffles_on_every_line_column(spark, sf001):
+    import re
+
+    plan = _plan(fx.dedup_orders(spark, sf001))
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    assert len(keys) == 1
+    assert len([k for k in keys[0].split(",") if "#" in k]) == 12
+
+
+def test_cohort_retention_joins_on_client_and_month(spark, sf001):
+    import re
+
+    plan = _plan(fx.cohort_retention(spark, sf001))
+    joins = re.findall(r"(?:BroadcastHashJoin|SortMergeJoin|ShuffledHashJoin) \[([^\]]*)\]", plan)
+    assert any("client_id" in j and "," in j for j in joins)
