@@ -16,10 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Date text in the exports: ISO calendar dates.
-ISO_DATE = "yyyy-MM-dd"
-
-
 def _fail(what: str, raw: Column) -> Column:
     return F.raise_error(F.concat(F.lit(f"cannot read {what}: '"), raw, F.lit("'")))
 

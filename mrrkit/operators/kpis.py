@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mrrkit.functions.money import contribution_units, from_units, rounded_ratio, to_units
+from mrrkit.functions.money import contribution_units, from_units, money_sum, rounded_ratio, to_units
 from mrrkit.functions.parsing import first_of_month
 
 #: Months after joining at which cohort retention is measured.
@@ -43,7 +43,7 @@ def total_mrr(monthly: DataFrame) -> DataFrame:
     """KPI 1: total MRR per month with rows; months without rows are absent."""
     return (
         monthly.groupBy("month_date")
-        .agg(from_units(F.sum(to_units(F.col("mrr")))).alias("total_mrr"))
+        .agg(money_sum(F.col("mrr")).alias("total_mrr"))
         .orderBy("month_date")
     )
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mrrkit.functions.money import contribution_units, from_units, to_units
+from mrrkit.functions.money import contribution_units, from_units, money_sum, to_units
 from mrrkit.functions.parsing import first_of_month
 from mrrkit.plans.joins import broadcast_if_bounded
 
@@ -202,8 +202,8 @@ def movement_summary(movements: DataFrame) -> DataFrame:
         movements.groupBy("month_date", "mrr_movement_type")
         .agg(
             F.count("client_id").alias("clients"),
-            from_units(F.sum(to_units(F.col("mrr")))).alias("total_mrr"),
-            from_units(F.sum(to_units(F.col("mrr_change")))).alias("mrr_change"),
+            money_sum(F.col("mrr")).alias("total_mrr"),
+            money_sum(F.col("mrr_change")).alias("mrr_change"),
         )
         .orderBy("month_date", "mrr_movement_type")
     )
@@ -217,7 +217,7 @@ def mrr_waterfall(movements: DataFrame) -> DataFrame:
 def mrr_by_category_month(monthly: DataFrame) -> DataFrame:
     """MRR and clients per month and product category (null category its own group)."""
     return monthly.groupBy("month_date", "product_cat_desc").agg(
-        from_units(F.sum(to_units(F.col("mrr")))).alias("mrr"),
+        money_sum(F.col("mrr")).alias("mrr"),
         F.countDistinct("client_id").alias("clients"),
     )
 
@@ -262,8 +262,8 @@ def category_mrr_waterfall(monthly: DataFrame) -> DataFrame:
         .groupBy("month_date", "product_cat_desc", "mrr_movement_type")
         .agg(
             F.count("client_id").alias("clients"),
-            from_units(F.sum(to_units(F.col("mrr")))).alias("total_mrr"),
-            from_units(F.sum(to_units(F.col("mrr_change")))).alias("mrr_change"),
+            money_sum(F.col("mrr")).alias("total_mrr"),
+            money_sum(F.col("mrr_change")).alias("mrr_change"),
         )
         .orderBy("month_date", F.col("product_cat_desc").asc_nulls_first(), "mrr_movement_type")
     )
