@@ -9,6 +9,7 @@ would do, and no mart is computed twice.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,16 +106,26 @@ def build_marts(exports: Exports, store_dir: str, as_of: str | dt.date = REPORT_
     """Build and store the six marts, each replacing the previous build.
 
     Overwrites are idempotent, so a rerun after a stop stores the same tables.
-    Returns (mart, row_count) over the stored tables.
+    The customer and subscription dimensions do not depend on the facts, so
+    their jobs run on a second thread while the fact chain (order fact, then
+    monthly MRR, then waterfall, each read back from storage) runs on this
+    one; Spark schedules the concurrent jobs side by side. Returns
+    (mart, row_count) over the stored tables.
     """
     spark = exports.spark
     stg = stage(exports, as_of)
-    publish_table(marts.customer_dim(stg.customers), mart_path(store_dir, "dim_customers"))
     products = publish_table(marts.product_dim(stg.products), mart_path(store_dir, "dim_products"))
-    publish_table(marts.subscription_dim(stg.subscriptions, as_of), mart_path(store_dir, "dim_subscriptions"))
-    fact = publish_table(marts.order_fact(stg.orders, products), mart_path(store_dir, "fct_orders"))
-    monthly = publish_table(marts.mrr_monthly(fact), mart_path(store_dir, "fct_mrr_monthly"))
-    publish_table(marts.mrr_waterfall(marts.mrr_movements(monthly)), mart_path(store_dir, "fct_mrr_waterfall"))
+
+    def store_dimensions() -> None:
+        publish_table(marts.customer_dim(stg.customers), mart_path(store_dir, "dim_customers"))
+        publish_table(marts.subscription_dim(stg.subscriptions, as_of), mart_path(store_dir, "dim_subscriptions"))
+
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        dimensions = pool.submit(store_dimensions)
+        fact = publish_table(marts.order_fact(stg.orders, products), mart_path(store_dir, "fct_orders"))
+        monthly = publish_table(marts.mrr_monthly(fact), mart_path(store_dir, "fct_mrr_monthly"))
+        publish_table(marts.mrr_waterfall(marts.mrr_movements(monthly)), mart_path(store_dir, "fct_mrr_waterfall"))
+        dimensions.result()
     return mart_counts(spark, store_dir)
 
 
@@ -162,6 +173,9 @@ def require_passing(report: DataFrame) -> DataFrame:
     return report
 
 
+#: Threads submitting KPI jobs at once in :func:`run_kpi_framework`.
+KPI_WRITERS = 4
+
 KPI_NAMES = (
     "total_mrr",
     "mrr_growth",
@@ -197,15 +211,22 @@ def kpi_results(spark: SparkSession, store_dir: str, staged_orders: DataFrame) -
 def run_kpi_framework(exports: Exports, store_dir: str, as_of: str | dt.date = REPORT_DATE) -> DataFrame:
     """Run the ten KPIs over the stored marts and store each result for reporting.
 
-    KPI results land under ``<store>/kpis/<name>``. Returns (kpi, row_count)
-    over the stored results. The marts must have been built first.
+    KPI results land under ``<store>/kpis/<name>``. The ten KPIs are
+    independent, so their jobs are submitted from a few threads and Spark
+    runs them side by side. Returns (kpi, row_count) over the stored
+    results. The marts must have been built first.
     """
     spark = exports.spark
     staged = stage(exports, as_of).orders
-    parts = []
-    for name, df in kpi_results(spark, store_dir, staged).items():
+    results = kpi_results(spark, store_dir, staged)
+
+    def store(item: tuple[str, DataFrame]) -> DataFrame:
+        name, df = item
         stored = publish_table(df, mart_path(store_dir, f"kpis/{name}"))
-        parts.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("kpi"), "row_count"))
+        return stored.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("kpi"), "row_count")
+
+    with ThreadPoolExecutor(max_workers=KPI_WRITERS) as pool:
+        parts = list(pool.map(store, results.items()))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
