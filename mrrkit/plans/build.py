@@ -80,18 +80,23 @@ def build_staging_layer(exports: Exports, as_of: str | dt.date = REPORT_DATE) ->
 def land_raw_exports(exports: Exports, bronze_dir: str) -> DataFrame:
     """Store each raw export unchanged under its declared schema, replacing an earlier landing.
 
+    The four copies are independent jobs, submitted from one thread each.
     Returns one row per export with the rows read and the rows stored (read
     back from storage).
     """
     spark = exports.spark
-    parts = []
-    for name, schema in EXPORT_SCHEMAS.items():
+
+    def land(item) -> DataFrame:
+        name, schema = item
         raw = exports.table(name)
         path = f"{bronze_dir.rstrip('/')}/{name}"
         publish_table(raw, path)
         read = raw.agg(F.count(F.lit(1)).alias("rows_read"))
         written = read_table(spark, path, schema).agg(F.count(F.lit(1)).alias("rows_written"))
-        parts.append(kpis.single_row(read, written).select(F.lit(name).alias("table_name"), "rows_read", "rows_written"))
+        return kpis.single_row(read, written).select(F.lit(name).alias("table_name"), "rows_read", "rows_written")
+
+    with ThreadPoolExecutor(max_workers=len(EXPORT_SCHEMAS)) as pool:
+        parts = list(pool.map(land, EXPORT_SCHEMAS.items()))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
