@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from mrrkit.plans import from_exports as fx
@@ -9,7 +12,11 @@ from mrrkit.plans import incremental, storage
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain()`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="simple")
+    return out.getvalue()
 
 
 @pytest.mark.parametrize(
@@ -23,8 +30,7 @@ def test_no_python_and_no_cartesian(spark, sf001, job):
 
 
 def test_scans_read_only_needed_columns(spark, sf001):
-    df = fx.mrr_monthly(spark, sf001)
-    text = df._jdf.queryExecution().executedPlan().toString()
+    text = _plan(fx.mrr_monthly(spark, sf001))
     assert "renewcode" in text
     products_scan = [line for line in text.splitlines() if "product_export" in line]
     assert products_scan and all("product_desc" not in line for line in products_scan)
