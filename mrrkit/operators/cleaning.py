@@ -65,12 +65,14 @@ def _date_lit(d: str | dt.date) -> Column:
     return F.lit(str(d)).cast("date")
 
 
-def clean_orders(raw: DataFrame) -> DataFrame:
+def clean_orders(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Type the twelve order columns; every input row is kept.
 
     ``'NULL'`` or null subscription ids become null; product ids become their
     decimal text; terms are read as numbers so ``'12'`` and ``'12.0'`` agree.
     Text is neither trimmed nor re-cased. Unreadable values fail the job.
+    Columns named in ``carry`` (such as ``loaded_at``) are passed through
+    after the twelve.
     """
     return raw.select(
         F.col("client_id").cast("long").alias("client_id"),
@@ -85,6 +87,7 @@ def clean_orders(raw: DataFrame) -> DataFrame:
         F.col("currency"),
         strict_cast(F.col("duration_months"), "double", "duration_months").alias("duration_months"),
         F.col("flag_recurring").cast("long").alias("flag_recurring"),
+        *carry,
     )
 
 
