@@ -468,3 +468,40 @@ def churn_by_segment(monthly: DataFrame, customers: DataFrame, subscriptions: Da
 def churn_by_country(monthly: DataFrame, customers: DataFrame, subscriptions: DataFrame, staged_orders: DataFrame) -> DataFrame:
     """KPI 7 per cleaned customer country (``UNKNOWN`` where the export had none)."""
     return churn_by_customer_attribute(monthly, customers, subscriptions, staged_orders, "client_country")
+
+
+#: Client buckets per month for the first ranking stage of :func:`top_clients_by_mrr`.
+TOP_CLIENT_BUCKETS = 1024
+
+
+def top_clients_by_mrr(monthly: DataFrame, k: int = 10, buckets: int = TOP_CLIENT_BUCKETS) -> DataFrame:
+    """The ``k`` largest clients by MRR in each month, with their share of the month's MRR.
+
+    A top-k report (the limit is the feature). Ranking is exact and two-stage,
+    so no task holds all clients of a month: clients are first ranked inside
+    hash buckets of each month and only each bucket's top ``k`` survive, then
+    those few candidates are ranked per month. Ties go to the smaller client
+    id. ``share_pct`` is the client's MRR over the month's total, rounded half
+    away from zero to 2 places (null when the month's total is 0).
+    """
+    cm = monthly.groupBy("client_id", "month_date").agg(F.sum(to_units(F.col("mrr"))).alias("_units"))
+    order = [F.col("_units").desc(), F.col("client_id").asc()]
+    bucket = F.pmod(F.xxhash64("client_id"), F.lit(buckets))
+    local = cm.withColumn("_bucket", bucket).withColumn(
+        "_r", F.row_number().over(Window.partitionBy("month_date", "_bucket").orderBy(*order))
+    ).filter(F.col("_r") <= k)
+    ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy("month_date").orderBy(*order))).filter(
+        F.col("rank") <= k
+    )
+    totals = cm.groupBy("month_date").agg(F.sum("_units").alias("_total"))
+    return (
+        ranked.join(totals, "month_date")
+        .select(
+            "month_date",
+            F.col("rank").cast("long").alias("rank"),
+            "client_id",
+            from_units(F.col("_units")).alias("mrr"),
+            rounded_ratio(F.col("_units") * 100, F.col("_total"), 0, 2).alias("share_pct"),
+        )
+        .orderBy("month_date", "rank")
+    )

@@ -218,6 +218,11 @@ def churn_by_country(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def top_clients_by_mrr(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest clients by MRR each month and their share of the month's MRR."""
+    return kpis.top_clients_by_mrr(_monthly(_x(spark, folder)), 10)
+
+
 def at_risk_by_expiry_month(spark: SparkSession, folder: str) -> DataFrame:
     """At-risk subscriptions per month of expiry, with the churned among them."""
     return kpis.at_risk_by_expiry_month(_subscription_dim(_x(spark, folder)))

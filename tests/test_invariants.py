@@ -100,3 +100,17 @@ def test_exact_quantiles_match_spark_percentile(spark):
         assert got.keys() == want.keys()
         for k in want:
             assert got[k] == pytest.approx(want[k], rel=1e-12), k
+
+
+def test_two_stage_top_clients_equals_one_window(monthly):
+    from pyspark.sql import Window
+
+    got = kpis.top_clients_by_mrr(monthly, k=3, buckets=2).select("month_date", "rank", "client_id", "mrr")
+    cm = monthly.groupBy("client_id", "month_date").agg(F.sum(to_units(F.col("mrr"))).alias("u"))
+    w = Window.partitionBy("month_date").orderBy(F.col("u").desc(), F.col("client_id"))
+    want = (
+        cm.withColumn("rank", F.row_number().over(w).cast("long"))
+        .filter("rank <= 3")
+        .select("month_date", "rank", "client_id", (F.col("u") / 10000.0).alias("mrr"))
+    )
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
