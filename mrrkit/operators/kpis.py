@@ -505,3 +505,41 @@ def top_clients_by_mrr(monthly: DataFrame, k: int = 10, buckets: int = TOP_CLIEN
         )
         .orderBy("month_date", "rank")
     )
+
+
+def cohort_mrr_expansion(customers: DataFrame, monthly: DataFrame, through: str | dt.date = "2024-12-01") -> DataFrame:
+    """Per join-month cohort and calendar month: clients with MRR, the cohort's MRR and its change.
+
+    The change is against the cohort's previous calendar month (an absent
+    month counts as 0), over months up to ``through`` where the cohort has
+    MRR rows in the month or the month before. Customers with an unknown
+    join month are left out; a client listed under two join months belongs to
+    both cohorts. Client months are summed over categories first, so a
+    cohort's rows stay few however large a client is.
+    """
+    members = customers.filter(F.col("join_month").isNotNull()).select("client_id", "join_month").distinct()
+    cm = monthly.groupBy("client_id", "month_date").agg(F.sum(to_units(F.col("mrr"))).alias("_units"))
+    per = (
+        cm.join(members, "client_id")
+        .groupBy("join_month", "month_date")
+        .agg(F.count("client_id").alias("_clients"), F.sum("_units").alias("_units"))
+    )
+    zero = F.lit(0).cast("long")
+    current = per.select("join_month", "month_date", "_clients", F.col("_units").alias("_cur"), zero.alias("_prev"))
+    shifted = per.select(
+        "join_month", F.add_months("month_date", 1).alias("month_date"), zero.alias("_clients"), zero.alias("_cur"),
+        F.col("_units").alias("_prev"),
+    )
+    both = (
+        current.unionByName(shifted)
+        .filter(F.col("month_date") <= F.lit(str(through)).cast("date"))
+        .groupBy("join_month", "month_date")
+        .agg(F.sum("_clients").alias("clients"), F.sum("_cur").alias("_cur"), F.sum("_prev").alias("_prev"))
+    )
+    return both.select(
+        F.col("join_month").alias("cohort_month"),
+        "month_date",
+        F.col("clients").cast("long").alias("clients"),
+        from_units(F.col("_cur")).alias("mrr"),
+        from_units(F.col("_cur") - F.col("_prev")).alias("mrr_change"),
+    ).orderBy("cohort_month", "month_date")

@@ -218,6 +218,12 @@ def churn_by_country(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def expansion_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Per join-month cohort and month through 2024-12: clients with MRR, the cohort's MRR and its change."""
+    x = _x(spark, folder)
+    return kpis.cohort_mrr_expansion(marts.customer_dim(cleaning.clean_customers(x.customers)), _monthly(x), THROUGH)
+
+
 def top_clients_by_mrr(spark: SparkSession, folder: str) -> DataFrame:
     """The ten largest clients by MRR each month and their share of the month's MRR."""
     return kpis.top_clients_by_mrr(_monthly(_x(spark, folder)), 10)
