@@ -6,20 +6,55 @@ from a table the job is about to overwrite, is written once as Parquet under
 computes the rows once (a reliable RDD checkpoint recomputes them to write
 the files), and the files live on the shared storage the cluster names, so a
 lost executor never forces a recomputation from the raw exports.
+
+Each table is removed when the application ends; a job that knows it is done
+with one, such as a micro-batch, wraps its work in :func:`releasing`.
 """
 
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from mrrkit.session import ensure_checkpoint_dir
 
+#: Tables written by the :func:`releasing` blocks now open, innermost last.
+_open_blocks: list[list[tuple[SparkSession, str]]] = []
+
+
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
 
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     """Write ``df`` once under the checkpoint folder and return it read back."""
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/mrrkit-tables/{label}-{uuid.uuid4().hex}"
+    fs, target = _file_system(spark, path)
+    fs.deleteOnExit(target)
+    if _open_blocks:
+        _open_blocks[-1].append((spark, path))
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def releasing():
+    """Remove the tables that :func:`materialize` writes inside this block when it ends.
+
+    For jobs that have stored their result by then; nothing read lazily from
+    such a table may outlive the block.
+    """
+    written: list[tuple[SparkSession, str]] = []
+    _open_blocks.append(written)
+    try:
+        yield
+    finally:
+        _open_blocks.remove(written)
+        for spark, path in written:
+            fs, target = _file_system(spark, path)
+            fs.delete(target, True)

@@ -9,6 +9,7 @@ they are unset, as in tests.
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -41,10 +42,17 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "mrrki
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, creating a fresh local one only when none is set."""
+    """The session's checkpoint folder.
+
+    A local session without one gets a fresh local folder. On a cluster that
+    would leave each executor's files on its own disk, so there an unset
+    ``spark.checkpoint.dir`` is an error.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
     if not current:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="mrrkit-ckpt-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
