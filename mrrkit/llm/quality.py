@@ -75,11 +75,12 @@ class LabelModel:
 def fit_label_model(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> LabelModel:
     """Expectation-maximisation over vote patterns and how many documents show each.
 
-    Starts from the majority of votes. Each round estimates the heuristics'
+    Starts from the votes, of which BAD ones weigh more: a document has one
+    defect at a time, which few heuristics see. Each round estimates the heuristics'
     accuracies from the documents' probable classes, then the classes from the accuracies.
     """
-    tally = (patterns == GOOD).sum(axis=1) - (patterns == BAD).sum(axis=1)
-    good = np.clip(0.5 + 0.15 * tally, 0.05, 0.95)
+    tally = 1.5 + 0.3 * (patterns == GOOD).sum(axis=1) - 1.5 * (patterns == BAD).sum(axis=1)
+    good = 1 / (1 + np.exp(-tally))
     model = LabelModel(0.5, np.full((2, patterns.shape[1], 3), 1 / 3))
     for _ in range(rounds):
         chances = np.empty((2, patterns.shape[1], 3))
