@@ -132,16 +132,19 @@ class ItemAutomaton:
         return spans, items
 
 
-_FOUND = "struct<n_words:long,spans:array<struct<start:long,end:long>>,items:array<string>>"
+_FOUND = "struct<n_words:long,spans:array<struct<start:long,end:long>>,items:array<string>,rest:string>"
 
 
-def _find(text: Column, before: Column, automaton: ItemAutomaton) -> Column:
-    """What a text shares with an automaton's items, added to what earlier automata found in it."""
+def _find(text: Column, before: Column, automaton: ItemAutomaton, cut: bool) -> Column:
+    """What a text shares with an automaton's items, added to what earlier automata found in it.
+
+    With ``cut``, ``rest`` is the text without these spans, or null if it has none.
+    """
 
     @arrow_udf(_FOUND)
     def find(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, befores in batches:
-            counts, spans, items = [], [], []
+            counts, spans, items, rest = [], [], [], []
             for text, earlier in zip(texts, befores.to_pylist(), strict=True):
                 words = words_of(text.as_py())
                 own, named = automaton.matches(words)
@@ -151,9 +154,11 @@ def _find(text: Column, before: Column, automaton: ItemAutomaton) -> Column:
                 counts.append(len(words))
                 spans.append([{"start": a, "end": b} for a, b in own])
                 items.append(list(named))
+                rest.append(_cut(text.as_py(), own) if cut and own else None)
             span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
             columns = [pa.array(counts, pa.int64()), pa.array(spans, pa.list_(span)), pa.array(items, pa.list_(pa.string()))]
-            yield pa.StructArray.from_arrays(columns, names=["n_words", "spans", "items"])
+            columns.append(pa.array(rest, pa.string()))
+            yield pa.StructArray.from_arrays(columns, names=["n_words", "spans", "items", "rest"])
 
     return find(text, before)
 
@@ -182,13 +187,20 @@ def _blocks(benchmark: DataFrame, max_words: int) -> Iterator[list[tuple[str, li
 
 
 def find_passages(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, column: str = "found", max_block_words: int = 200_000
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    column: str = "found",
+    cut: bool = False,
+    max_block_words: int = 200_000,
 ) -> DataFrame:
     """``docs`` with ``column``: what each text shares with benchmark items.
 
     The column holds ``n_words``, the ``spans`` of words (start, end) inside
-    any occurrence of an item's window, disjoint and in order, and the
-    ``items`` (ids as text) with windows there. A window is ``window``
+    any occurrence of an item's window, disjoint and in order, the
+    ``items`` (ids as text) with windows there and, with ``cut``, the ``rest``
+    of a text that has such spans: all of it but these, each from the first
+    letter of its first word to the last of its last. A window is ``window``
     consecutive words; an item with fewer words is one window. Null and
     empty texts have no words, null and empty items no windows; items that
     share an id count as one, and a null id is an empty text. An existing column of
@@ -202,38 +214,28 @@ def find_passages(
     for n, block in enumerate(_blocks(benchmark, max_block_words)):
         if n:
             found = materialize(found, "passages")
-        found = found.withColumn(column, _find(F.col("text"), F.col(column), ItemAutomaton(block, window)))
+        found = found.withColumn(column, _find(F.col("text"), F.col(column), ItemAutomaton(block, window), cut))
     return found
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, max_coverage: float = 0.5) -> DataFrame:
     """``docs`` without benchmark passages.
 
-    Spans found by :func:`find_passages` are cut out of the text, from the
-    first letter of their first word to the last of their last. A document
+    Spans found by :func:`find_passages` are cut out of the text. A document
     with more than ``max_coverage`` of its words in such spans is removed
     whole. Other documents, null and empty texts included, stay as they are.
     """
-
-    @arrow_udf("string")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array(
-            [None if t is None else _cut(t, s) for t, s in zip(texts.to_pylist(), spans.to_pylist(), strict=True)],
-            pa.string(),
-        )
-
     found = "__found"
     hit = F.expr(f"aggregate({found}.spans, 0L, (n, s) -> n + s.end - s.start)")
-    marked = find_passages(docs, benchmark, window, found).filter(hit <= max_coverage * F.col(f"{found}.n_words"))
-    # Only texts with spans travel to Python again.
-    touched = F.when(F.size(f"{found}.spans") > 0, F.col("text"))
-    return marked.withColumn("text", F.coalesce(cut(touched, F.col(f"{found}.spans")), "text")).select(*docs.columns)
+    marked = find_passages(docs, benchmark, window, found, cut=True)
+    kept = marked.filter(hit <= max_coverage * F.col(f"{found}.n_words"))
+    return kept.withColumn("text", F.coalesce(f"{found}.rest", "text")).select(*docs.columns)
 
 
-def _cut(text: str, spans: list[dict[str, int]]) -> str:
+def _cut(text: str, spans: list[tuple[int, int]]) -> str:
     places = [m.span() for m in _WORD.finditer(text)]
     kept, at = [], 0
-    for span in spans:
-        kept.append(text[at : places[span["start"]][0]])
-        at = places[span["end"] - 1][1]
+    for start, end in spans:
+        kept.append(text[at : places[start][0]])
+        at = places[end - 1][1]
     return "".join([*kept, text[at:]])

@@ -15,7 +15,7 @@ from mrrkit.llm.numbering import number_rows
 from mrrkit.llm.workers import arrow_udf
 
 #: Words kept per Python worker with their ids; beyond it the store starts anew.
-_MAX_CACHED_WORDS = 1_000_000
+_MAX_CACHED_WORDS = 500_000
 _PUNCTUATION = ".,;:!?#$%&*|()-\""
 
 

@@ -20,6 +20,7 @@ MAX_BITS = 2
 
 #: Shingles hashed at a time, so that a very long text needs little memory.
 _CHUNK = 1 << 16
+_PRINTS_PER_TASK = 20_000
 
 
 def fingerprint(text: str | None, words_per_shingle: int = 3) -> int:
@@ -101,7 +102,9 @@ def link_fingerprints(nodes: DataFrame, crowded: int) -> DataFrame:
     half = F.when(F.col("segment") == 0, F.col("print").bitwiseAND(0xFFFFFFFF)).otherwise(
         F.shiftrightunsigned("print", 32)
     )
-    segments = nodes.select("print", F.explode(F.array(F.lit(0), F.lit(1))).alias("segment")).withColumn("half", half)
+    # A fingerprint has 64 variants, hardly any of them equal, which partial aggregation keeps in memory.
+    tasks = max(1, -(-nodes.count() // _PRINTS_PER_TASK))
+    segments = nodes.repartition(tasks, "print").select("print", F.explode(F.array(F.lit(0), F.lit(1))).alias("segment")).withColumn("half", half)
     # The variant keeps which bit was deleted and from which segment, so only like variants meet.
     deleted = F.expr("half & ~shiftleft(1L, bit)")
     where = (F.col("segment") * 32 + F.col("bit")).cast("long")

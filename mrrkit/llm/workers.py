@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 _shipped: set[str] = set()
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -32,6 +33,12 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def arrow_udf(returns: str) -> Callable:
-    """:func:`pyspark.sql.functions.arrow_udf` for functions that use this package."""
-    ship_package(SparkSession.active())
+    """:func:`pyspark.sql.functions.arrow_udf` for functions that use this package and take whole texts.
+
+    Texts can be long, so a session with Spark's own batch size gets batches of fewer rows.
+    """
+    spark = SparkSession.active()
+    ship_package(spark)
+    if spark.conf.get(_BATCH_ROWS) == "10000":
+        spark.conf.set(_BATCH_ROWS, "500")
     return F.arrow_udf(returns)
