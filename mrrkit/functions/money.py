@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 MONEY_SCALE = 4
 UNITS_PER_MONEY = 10**MONEY_SCALE
 
-# A price is read at 10 decimal places and a contract term at 6, so that
-# price * quantity / term comes out directly in 1/10^4 units.
-_PRICE_SCALE = 10
-_TERM_SCALE = 6
+# A double's shortest text has at most 17 digits, so a small price can have many
+# decimal places and a large one few. Each (limit, places) holds for prices below the limit.
+_PRICE_PLACES = ((1.0, 22), (1e6, 16), (float("inf"), 14))
+_TERM_PLACES = 10
 
 _WHOLE = "decimal(38,0)"
 
@@ -79,9 +79,14 @@ _FAST_AMOUNT = 4.5e9
 
 
 def _decimal_contribution_units(price: Column, quantity: Column, term_months: Column) -> Column:
-    p = (price.cast(f"decimal(28,{_PRICE_SCALE})") * _pow10(_PRICE_SCALE)).cast(_WHOLE)
-    t = (term_months.cast(f"decimal(24,{_TERM_SCALE})") * _pow10(_TERM_SCALE)).cast(_WHOLE)
-    return round_half_away(p * quantity.cast("decimal(20,0)"), t)
+    t = (term_months.cast(f"decimal(24,{_TERM_PLACES})") * _pow10(_TERM_PLACES)).cast(_WHOLE)
+    units = None
+    for limit, places in _PRICE_PLACES:
+        p = (price.cast(f"decimal(38,{places})") * _pow10(places)).cast(_WHOLE)
+        scaled = t * _pow10(places - _TERM_PLACES - MONEY_SCALE)
+        exact = round_half_away(p * quantity.cast("decimal(20,0)"), scaled)
+        units = F.when(F.abs(price) < limit, exact) if units is None else units.when(F.abs(price) < limit, exact)
+    return units
 
 
 def contribution_units(price: Column, quantity: Column, term_months: Column) -> Column:
@@ -96,7 +101,7 @@ def contribution_units(price: Column, quantity: Column, term_months: Column) ->
     (Spark's double to decimal cast goes through the shortest text). Null
     when the term is zero or null; callers pick the lines that earn revenue.
     """
-    micros = F.rint(price * F.lit(float(_MICROS))).cast("long")
+    micros = F.when(F.abs(price) < F.lit(_FAST_AMOUNT), F.rint(price * F.lit(float(_MICROS)))).cast("long")
     q = quantity.cast("long")
     fast = (
         (micros.cast("double") / F.lit(float(_MICROS)) == price)
@@ -112,6 +117,7 @@ def contribution_units(price: Column, quantity: Column, term_months: Column) ->
     b = F.abs(d) * 2
     magnitude = ((a - a % b) / b).cast("long")
     fast_units = (F.signum(n) * F.signum(d)).cast("long") * magnitude
+    fast = F.coalesce(fast, F.lit(False))
     return F.when(fast, fast_units).otherwise(_decimal_contribution_units(price, quantity, term_months))
 
 

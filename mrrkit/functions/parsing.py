@@ -33,11 +33,14 @@ def strict_date(raw: Column, what: str = "date") -> Column:
     )
 
 
+#: Spark's own cast also takes ``12d``, ``NaN`` and the like.
+_PLAIN_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
+
+
 def strict_cast(raw: Column, to: str, what: str = "value") -> Column:
-    """Cast text to ``to``; null stays null; unreadable text fails the job."""
-    return F.when(raw.isNull(), F.lit(None).cast(to)).otherwise(
-        F.coalesce(raw.try_cast(to), _fail(what, raw).cast(to))
-    )
+    """Cast plain decimal text to ``to``; null stays null; any other text fails the job."""
+    number = F.when(raw.rlike(_PLAIN_NUMBER), raw.try_cast(to))
+    return F.when(raw.isNull(), F.lit(None).cast(to)).otherwise(F.coalesce(number, _fail(what, raw).cast(to)))
 
 
 def lenient_date(raw: Column) -> Column:

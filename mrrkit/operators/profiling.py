@@ -149,6 +149,10 @@ def numeric_summary(raw_orders: DataFrame, columns: dict[str, Column] | None = N
     scopes = F.filter(F.array(F.lit("all"), F.when(unlinked, F.lit("unlinked"))), lambda s: s.isNotNull())
     values = _long_form(raw_orders, cols, [F.explode(scopes).alias("scope")])
     stats = _summary(values, ["scope", "column_name"], exact=True, groups_at_most=2 * len(cols))
+    # A scope without lines has its rows too, with a count of 0.
+    listed = [(scope, column) for scope in ("all", "unlinked") for column in cols]
+    grid = raw_orders.sparkSession.createDataFrame(listed, "scope string, column_name string")
+    stats = grid.join(stats, ["scope", "column_name"], "left").fillna(0, ["count"])
     return stats.select(
         "scope", "column_name", "count", "mean", "std", "min",
         F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max",
@@ -176,13 +180,15 @@ def text_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     string order.
     """
     cols = list(columns or df.columns)
-    values = _long_form(df, {c: F.col(f"`{c}`").cast("string") for c in cols}).filter(F.col("value").isNotNull())
-    freq = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    values = _long_form(df, {c: F.col(f"`{c}`").cast("string") for c in cols})
+    # A column without values keeps its row of nulls, which counts nothing.
+    freq = values.groupBy("column_name", "value").agg(F.count("value").alias("_n"))
+    value = F.when(F.col("_n") > 0, F.col("value"))
     return freq.groupBy("column_name").agg(
         F.sum("_n").alias("count"),
-        F.count(F.lit(1)).alias("unique"),
+        F.count(value).alias("unique"),
         F.min_by("value", F.struct((-F.col("_n")).alias("n"), F.col("value").alias("v"))).alias("top"),
-        F.max("_n").alias("freq"),
+        F.max(F.when(F.col("_n") > 0, F.col("_n"))).alias("freq"),
     )
 
 

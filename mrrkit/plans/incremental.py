@@ -8,17 +8,15 @@ month partitions, leaving the files of every other month as they are.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from mrrkit.functions.parsing import first_of_month, strict_date
 from mrrkit.operators import cleaning, marts
-from mrrkit.plans.joins import broadcast_if_bounded, has_at_most
+from mrrkit.plans.joins import broadcast_if_bounded
 from mrrkit.plans.storage import read_months, replace_months, write_month_partitioned
-from mrrkit.plans.lineage import materialize
+from mrrkit.plans.lineage import materialize, releasing
 
 #: Upper bound on distinct months broadcast as a filter (about 800 years of months).
 MAX_BROADCAST_MONTHS = 10_000
@@ -42,34 +40,13 @@ def order_months(raw_orders: DataFrame) -> DataFrame:
     return raw_orders.select(first_of_month(strict_date(F.col("orderdate"), "orderdate")).alias("month_date")).distinct()
 
 
-#: Most touched months turned into scan filters on the order-date text.
-MAX_PUSHED_MONTHS = 240
-
-
-def _month_text_ranges(months: list) -> Column:
-    """``orderdate`` text within any of the months, as ISO string ranges the Parquet scan can use."""
-    cond = None
-    for m in months:
-        nxt = dt.date(m.year + (m.month == 12), m.month % 12 + 1, 1)
-        term = (F.col("orderdate") >= F.lit(m.isoformat())) & (F.col("orderdate") < F.lit(nxt.isoformat()))
-        cond = term if cond is None else cond | term
-    return cond
-
-
 def lines_in_months(raw_orders: DataFrame, months: DataFrame) -> DataFrame:
     """Raw order lines whose order month is one of ``months``.
 
-    When the month list is short it is also turned into ranges on the ISO
-    order-date text, which reach the Parquet scan as pushed filters, so row
-    groups outside the months are skipped by their min/max statistics. The
-    exact match is a semi join on the parsed month (broadcast when small).
+    Every line's date is parsed, so an unreadable one fails the job whichever
+    months are asked for. The month list is broadcast when it is small.
     """
-    months = months.select(F.col("month_date").alias("_m"))
-    if has_at_most(months, MAX_PUSHED_MONTHS):
-        ranges = _month_text_ranges([r._m for r in months.collect() if r._m is not None])
-        if ranges is not None:
-            raw_orders = raw_orders.filter(ranges)
-    months = broadcast_if_bounded(months, MAX_BROADCAST_MONTHS)
+    months = broadcast_if_bounded(months.select(F.col("month_date").alias("_m")), MAX_BROADCAST_MONTHS)
     tagged = raw_orders.withColumn("_line_month", first_of_month(strict_date(F.col("orderdate"), "orderdate")))
     return tagged.join(months, tagged["_line_month"] == months["_m"], "left_semi").drop("_line_month")
 
@@ -104,9 +81,10 @@ def refresh_months(raw_orders: DataFrame, months: DataFrame, products: DataFrame
     Rerunning gives the same table, so a refresh that stopped part way can
     simply be run again.
     """
-    months = materialize(months, "months")
-    fresh = materialize(monthly_from_raw(lines_in_months(raw_orders, months), products), "monthly")
-    replace_months(fresh, path, months, "month_date", MRR_SCHEMA)
+    with releasing():
+        months = materialize(months, "months")
+        fresh = materialize(monthly_from_raw(lines_in_months(raw_orders, months), products), "monthly")
+        replace_months(fresh, path, months, "month_date", MRR_SCHEMA)
 
 
 def refresh_mrr_months(raw_orders: DataFrame, new_lines: DataFrame, products: DataFrame, path: str) -> None:

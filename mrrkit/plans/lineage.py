@@ -13,6 +13,7 @@ with one, such as a micro-batch, wraps its work in :func:`releasing`.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from contextlib import contextmanager
 
@@ -20,8 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mrrkit.session import ensure_checkpoint_dir
 
-#: Tables written by the :func:`releasing` blocks now open, innermost last.
-_open_blocks: list[list[tuple[SparkSession, str]]] = []
+
+class _OpenBlocks(threading.local):
+    """Tables written by the :func:`releasing` blocks that this thread has open, innermost last."""
+
+    def __init__(self):
+        self.written: list[list[tuple[SparkSession, str]]] = []
+
+
+_open_blocks = _OpenBlocks()
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -36,8 +44,8 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/mrrkit-tables/{label}-{uuid.uuid4().hex}"
     fs, target = _file_system(spark, path)
     fs.deleteOnExit(target)
-    if _open_blocks:
-        _open_blocks[-1].append((spark, path))
+    if _open_blocks.written:
+        _open_blocks.written[-1].append((spark, path))
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -50,11 +58,11 @@ def releasing():
     such a table may outlive the block.
     """
     written: list[tuple[SparkSession, str]] = []
-    _open_blocks.append(written)
+    _open_blocks.written.append(written)
     try:
         yield
     finally:
-        _open_blocks.remove(written)
+        _open_blocks.written.pop()
         for spark, path in written:
             fs, target = _file_system(spark, path)
             fs.delete(target, True)

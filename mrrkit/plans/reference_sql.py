@@ -15,11 +15,3 @@ SELECT 'stg_orders' AS relation, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({op
 UNION ALL SELECT 'stg_customers', COUNT(*) FROM customer_export
 UNION ALL SELECT 'stg_products', COUNT(*) FROM product_export WHERE product_code IS NOT NULL
 UNION ALL SELECT 'stg_subscriptions', COUNT(*) FROM subscription_export"""
-
-MART_ROW_COUNTS = f"""
-SELECT 'dim_customers' AS mart, CAST(COUNT(*) AS BIGINT) AS row_count FROM customer_export
-UNION ALL SELECT 'dim_products', COUNT(*) FROM product_export WHERE product_code IS NOT NULL
-UNION ALL SELECT 'dim_subscriptions', COUNT(*) FROM subscription_export
-UNION ALL SELECT 'fct_orders', COUNT(*) FROM ({ops.ORDER_FACT})
-UNION ALL SELECT 'fct_mrr_monthly', COUNT(*) FROM ({ops.MONTHLY_MRR})
-UNION ALL SELECT 'fct_mrr_waterfall', COUNT(*) FROM ({ops.MRR_WATERFALL})"""

@@ -11,7 +11,8 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
 
     Text sentinels such as ``'NULL'`` stay text for cleaning to judge; only an
     empty field is null. Nothing is trimmed or deduplicated. A malformed
-    numeric field fails the read (``FAILFAST``) rather than silently nulling.
+    numeric field fails the read (``FAILFAST``) rather than silently nulling,
+    and so does a header whose names or their order differ from the schema.
     """
     return (
         spark.read.schema(schema)
@@ -22,7 +23,7 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", "")
         .option("emptyValue", "")
-        .option("enforceSchema", True)
+        .option("enforceSchema", False)
         .csv(path)
     )
 

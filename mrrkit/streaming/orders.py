@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from mrrkit.operators import cleaning, marts
 from mrrkit.plans import incremental
-from mrrkit.plans.joins import broadcast_if_bounded
 from mrrkit.plans.storage import replace_months
-from mrrkit.plans.lineage import materialize
+from mrrkit.plans.lineage import materialize, releasing
 from mrrkit.sources.exports import ORDER_EXPORT
 
 #: How late, in event time (order date), a copy of a line may arrive and still be recognised.
@@ -42,11 +41,13 @@ def dedup_stream(lines: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
 
     Event time is the order date at midnight UTC. Dedup state for a line is
     dropped once the watermark (latest order date seen minus ``delay``)
-    passes it; a copy arriving later than that is dropped as late.
+    passes it; a copy arriving later than that is dropped as late. Spark drops
+    what lies at the watermark too, so the delay is a millisecond longer: a
+    line exactly ``delay`` old still lands.
     """
     typed = cleaning.clean_orders(lines).withColumn(EVENT_TIME, F.to_timestamp(F.col("orderdate")))
     return (
-        typed.withWatermark(EVENT_TIME, delay)
+        typed.withWatermark(EVENT_TIME, f"{delay} 1 millisecond")
         .dropDuplicates([*cleaning.ORDER_COLUMNS, EVENT_TIME])
         .select(*cleaning.ORDER_COLUMNS)
     )
@@ -102,19 +103,18 @@ class MrrTableMaintainer:
         typed = cleaning.dedup_orders(cleaning.clean_orders(batch))
         typed = typed.withColumn("order_month", F.trunc(F.col("orderdate"), "month"))
         months = typed.select(F.col("order_month").alias("month_date")).distinct()
-        months = materialize(months, "months")
-        small_months = broadcast_if_bounded(months, incremental.MAX_BROADCAST_MONTHS)
-        existing = self.landed(spark).join(
-            small_months, F.col("order_month") == small_months["month_date"], "left_semi"
-        )
-        new = materialize(_null_safe_anti(typed, existing, cleaning.ORDER_COLUMNS), "new-lines")
-        new.write.mode("append").partitionBy("order_month").parquet(self.landed_dir)
-        touched = self.landed(spark).join(
-            small_months, F.col("order_month") == small_months["month_date"], "left_semi"
-        ).drop("order_month")
-        staged = cleaning.flag_revenue_valid(cleaning.dedup_orders(touched))
-        fresh = materialize(marts.mrr_monthly(marts.order_fact(staged, self.products)), "monthly")
-        replace_months(fresh, self.mrr_dir, months, "month_date", incremental.MRR_SCHEMA)
+        with releasing():
+            months = materialize(months, "months")
+            # As many values as the calendar has months; as literals they keep Spark out of all other folders.
+            in_months = F.col("order_month").isin([r.month_date for r in months.collect()])
+            existing = self.landed(spark).filter(in_months)
+            new = materialize(_null_safe_anti(typed, existing, cleaning.ORDER_COLUMNS), "new-lines")
+            by_month = new.repartitionByRange("order_month", "client_id", "ordercode")
+            by_month.write.mode("append").partitionBy("order_month").parquet(self.landed_dir)
+            touched = self.landed(spark).filter(in_months).drop("order_month")
+            staged = cleaning.flag_revenue_valid(cleaning.dedup_orders(touched))
+            fresh = materialize(marts.mrr_monthly(marts.order_fact(staged, self.products)), "monthly")
+            replace_months(fresh, self.mrr_dir, months, "month_date", incremental.MRR_SCHEMA)
 
 
 def maintain_mrr_table(
