@@ -92,7 +92,7 @@ def nearest_neighbours(
     k: int = 5,
     trees: int = 12,
     leaf_size: int = 64,
-    search_share: float = 0.15,
+    search_share: float = 0.6,
     min_search: int = 3000,
     max_sample: int = 20_000,
     max_leaf_rows: int = 20_000,
@@ -107,8 +107,10 @@ def nearest_neighbours(
 
     The trees are fitted on at most ``max_sample`` different vectors, chosen
     by a hash, but every vector is indexed and may be found. A search looks
-    through leaves that hold ``search_share`` of the sample, or ``min_search`` of it if more,
-    and ranks all their vectors exactly. Equal vectors are indexed once, with
+    through leaves of all trees that together hold ``search_share`` times the
+    sample, or ``min_search`` vectors of it if more, and ranks all their vectors
+    exactly. Vectors without any structure need as much for a recall of 0.9;
+    clustered ones need far less. Equal vectors are indexed once, with
     the ``k + 1`` smallest of their ids, which is all that a result can name.
     """
     usable = F.expr(
@@ -167,18 +169,22 @@ def nearest_neighbours(
     def rank_leaf(rows: pa.Table, searching: pa.Table) -> pa.Table:
         if not (len(rows) and len(searching)):
             return _PAIRS.empty_table()
-        keys = rows["key"].to_numpy()
+        keys, searches_ = rows["key"].to_numpy(), searching["search"].to_numpy()
         own, sought = (_doubles(t["embedding"], dims) for t in (rows, searching))
-        norms = np.linalg.norm(own, axis=1)
-        searches_, keys_, scores_ = [], [], []
-        for search, vector in zip(searching["search"].to_pylist(), sought, strict=True):
-            # Summed row by row, so that a pair has the same score in whichever leaf it meets.
-            scores = (own * vector).sum(axis=1) / (norms * np.linalg.norm(vector))
-            best = np.lexsort((keys, -scores))[: k + 1]
-            searches_ += [search] * len(best)
-            keys_.append(keys[best])
-            scores_.append(scores[best])
-        return pa.table([pa.array(searches_, pa.int64()), np.concatenate(keys_), np.concatenate(scores_)], schema=_PAIRS)
+        norms, lengths = np.linalg.norm(own, axis=1), np.linalg.norm(sought, axis=1)
+        # A matrix product finds the few that matter; its rounding varies with the leaf, so their scores
+        # are then summed pair by pair, which gives a pair the same score wherever it meets.
+        few, found = min(len(keys), 2 * (k + 1)), []
+        for at in range(0, len(searches_), 1000):
+            part, long = sought[at : at + 1000], lengths[at : at + 1000]
+            rough = (own / norms[:, None]) @ part.T / long
+            near = np.argpartition(-rough, few - 1, axis=0)[:few]
+            scores = (own[near] * part).sum(axis=2) / (norms[near] * long)
+            best = np.lexsort((keys[near], -scores), axis=0)[: k + 1]
+            names = np.broadcast_to(searches_[at : at + 1000], best.shape)
+            picked = keys[np.take_along_axis(near, best, 0)], np.take_along_axis(scores, best, 0)
+            found.append([x.ravel() for x in (names, *picked)])
+        return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], schema=_PAIRS)
 
     leaf = ["tree", "leaf", "part"]
     pairs = index.groupBy(*leaf).cogroup(visits.groupBy(*leaf)).applyInArrow(rank_leaf, "search long, key long, score double")
