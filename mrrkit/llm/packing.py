@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -17,6 +18,11 @@ from mrrkit.llm.workers import arrow_udf
 #: Words kept per Python worker with their ids; beyond it the store starts anew.
 _MAX_CACHED_WORDS = 500_000
 _PUNCTUATION = ".,;:!?#$%&*|()-\""
+#: The first character behind the Latin letters, which are the same in every Unicode version and composed already.
+_AFTER_LATIN = "\u0250"
+#: Byte-level vocabularies write a byte that is no visible character as the next free one from U+0100 on.
+_HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LETTERS = {byte: 0x100 + n for n, byte in enumerate(_HIDDEN_BYTES)}
 
 
 class WordIds(dict):
@@ -32,7 +38,8 @@ class WordIds(dict):
         super().__init__()
         from tokenizers import Tokenizer
 
-        self._encode = Tokenizer.from_file(path).encode
+        tokenizer = Tokenizer.from_file(path)
+        self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
 
     def __missing__(self, word: str) -> bytes:
         if len(word) > 40:
@@ -50,7 +57,12 @@ class WordIds(dict):
         return ids
 
     def _ids(self, word: str) -> bytes:
-        return np.array(self._encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if word.isalpha() and max(word) < _AFTER_LATIN and word.islower():
+            # Nothing to normalise or split: only the merges are left to do.
+            ids = [token.id for token in self._merge(word.encode().decode("latin-1").translate(_BYTE_LETTERS))]
+        else:
+            ids = self._encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def of(self, text: str | None) -> bytes:
         return b"".join(map(self.__getitem__, re.split("[ \n]", text or "")))
@@ -67,7 +79,9 @@ def pieces_column(text: str | Column, tokenizer_path: str, length: int, end_id:
 
     @arrow_udf("array<struct<piece:int,start:long,length:long,ids_crc32:long>>")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = _word_ids.setdefault(tokenizer_path, WordIds(tokenizer_path))
+        if tokenizer_path not in _word_ids:
+            _word_ids[tokenizer_path] = WordIds(tokenizer_path)
+        words = _word_ids[tokenizer_path]
         end = np.array([end_id], "<u4").tobytes()
         for texts in batches:
             ends, found = [0], []

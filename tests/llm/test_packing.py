@@ -12,7 +12,7 @@ from mrrkit.llm.packing import WordIds, pack_documents, plan_sequences
 
 def test_word_ids_equal_those_of_whole_texts(tokenizer_path, odd_texts):
     tokenizer, words = Tokenizer.from_file(tokenizer_path), WordIds(tokenizer_path)
-    odd = ["It's DON'T we'll, ok!!!.", "á e ́x", "ΣΑΣ ΌΣΟΣ. İstanbul", "<|endoftext|> x<|ENDOFTEXT|>", "a b c\x1fd\r\ne", "x" * 90 + ".", "(word), 12%%% ½²"]
+    odd = ["It's DON'T we'll, ok!!!.", "á e ́x", "ΣΑΣ ΌΣΟΣ. İstanbul", "<|endoftext|> x<|ENDOFTEXT|>", "a b c\x1fd\r\ne", "x" * 90 + ".", "(word), 12%%% ½²", "ªº ŉ ß ſ ǆ ǅ ÿ ñandú dž", "aɐ ĳ ƻ ǀ ʰ"]
     for text in [*odd_texts, *odd]:
         want = tokenizer.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(words.of(text), "<u4").tolist() == want, text
