@@ -126,29 +126,32 @@ def churned_subscriptions(subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def churned_clients_by_month(subscriptions: DataFrame, staged_orders: DataFrame) -> DataFrame:
-    """Distinct clients per expiry month of their churned subscriptions.
+def subscription_holders(order_lines: DataFrame, *columns: str) -> DataFrame:
+    """Distinct (subscription, client) pairs of order lines, with any further ``columns``.
 
-    Order lines are first reduced to distinct (subscription, client) pairs, so
-    the join on ``subscription_id`` shuffles each pair once.
+    Reducing lines to pairs first means a join on ``subscription_id`` shuffles each pair once.
     """
-    churned = (
-        subscriptions.filter(F.col("is_churned"))
-        .select("subscription_id", first_of_month(F.col("expire_date")).alias("month_date"))
-        .distinct()
-    )
-    holders = (
-        staged_orders.select("subscription_id", "client_id")
-        .filter(F.col("subscription_id").isNotNull())
-        .distinct()
-    )
+    named = order_lines.filter(F.col("subscription_id").isNotNull())
+    return named.select("subscription_id", "client_id", *columns).distinct()
+
+
+def churned_clients(subscriptions: DataFrame, staged_orders: DataFrame, period: Column, name: str) -> DataFrame:
+    """Distinct clients with a churned subscription, per ``period`` made of its ``expire_date``; a null period is left out."""
+    churned = subscriptions.filter(F.col("is_churned")).select("subscription_id", period.alias(name))
     return (
-        churned.join(holders, "subscription_id")
-        .groupBy("month_date")
+        churned.filter(F.col(name).isNotNull())
+        .distinct()
+        .join(subscription_holders(staged_orders), "subscription_id")
+        .groupBy(name)
         .agg(F.countDistinct("client_id").alias("churned_clients"))
     )
 
 
+def churned_clients_by_month(subscriptions: DataFrame, staged_orders: DataFrame) -> DataFrame:
+    """Distinct clients per expiry month of their churned subscriptions."""
+    return churned_clients(subscriptions, staged_orders, first_of_month(F.col("expire_date")), "month_date")
+
+
 def customer_churn_rate(monthly: DataFrame, subscriptions: DataFrame, staged_orders: DataFrame) -> DataFrame:
     """KPI 7: clients with a churning subscription as a percent of clients with MRR.
 
@@ -325,6 +328,58 @@ def monthly_kpi_board(monthly: DataFrame, subscriptions: DataFrame, staged_order
     ).orderBy("month_date")
 
 
+def kpi_period_report(
+    monthly: DataFrame, subscriptions: DataFrame, staged_orders: DataFrame, from_month: str | dt.date, to_month: str | dt.date
+) -> DataFrame:
+    """The KPIs over a range of months, both ends included, and over the equally long range before it.
+
+    Clients are counted once per range, which monthly figures can't give. A
+    month's own range shows the figures of :func:`monthly_kpi_board`. Ratios are
+    null when nothing is there to divide by.
+    """
+    start, end = (dt.date.fromisoformat(str(m)).replace(day=1) for m in (from_month, to_month))
+    length = (end.year - start.year) * 12 + end.month - start.month + 1
+    start, end = (F.lit(day).cast("date") for day in (start, end))
+    before = F.add_months(start, -length)
+
+    def period(month: Column) -> Column:
+        return F.when(month.between(start, end), start).when((month >= before) & (month < start), before)
+
+    first = F.min("month_date").over(Window.partitionBy("client_id"))
+    rows = (
+        monthly.select("*", first.alias("_first"), to_units(F.col("mrr")).alias("_units"))
+        .withColumn("period_start", period(F.col("month_date")))
+        .filter(F.col("period_start").isNotNull())
+    )
+    clients = rows.groupBy("period_start", "client_id").agg(
+        F.sum("_units").alias("_units"),
+        F.sum(F.when(F.col("month_date") == F.col("_first"), F.col("_units"))).alias("_new"),
+        F.countDistinct("product_cat_desc").alias("_categories"),
+    )
+    sums = clients.groupBy("period_start").agg(
+        F.sum("_units").alias("_units"),
+        F.sum("_new").alias("_new"),
+        F.count("*").alias("active_clients"),
+        F.count_if(F.col("_categories") > 0).alias("_buyers"),
+        F.count_if(F.col("_categories") > 1).alias("_cross"),
+    )
+    churned = churned_clients(subscriptions, staged_orders, period(first_of_month(F.col("expire_date"))), "period_start")
+    periods = monthly.sparkSession.range(1).select(F.explode(F.array(before, start)).alias("period_start"))
+    counts = ["_units", "_new", "active_clients", "_buyers", "_cross", "churned_clients"]
+    board = periods.join(sums, "period_start", "left").join(churned, "period_start", "left").fillna(0, counts)
+    return board.select(
+        "period_start",
+        F.add_months("period_start", length - 1).alias("period_end"),
+        from_units(F.col("_units")).alias("total_mrr"),
+        from_units(F.col("_new")).alias("new_mrr"),
+        "active_clients",
+        rounded_ratio(F.col("_units"), F.col("active_clients"), 4, 2).alias("arpu"),
+        "churned_clients",
+        rounded_ratio(F.col("churned_clients") * 100, F.col("active_clients")).alias("churn_rate_pct"),
+        rounded_ratio(F.col("_cross") * 100, F.col("_buyers")).alias("cross_sell_rate_pct"),
+    ).orderBy("period_start")
+
+
 def at_risk_by_expiry_month(subscriptions: DataFrame) -> DataFrame:
     """At-risk subscriptions per month of expiry (null expiry its own row), with the churned among them."""
     return (
@@ -434,11 +489,8 @@ def churn_by_customer_attribute(
         .select("subscription_id", first_of_month(F.col("expire_date")).alias("month_date"))
         .distinct()
     )
-    holders = (
-        staged_orders.select("subscription_id", "client_id").filter(F.col("subscription_id").isNotNull()).distinct()
-    )
     churned = (
-        churned_subs.join(holders, "subscription_id")
+        churned_subs.join(subscription_holders(staged_orders), "subscription_id")
         .select("client_id", "month_date")
         .distinct()
         .join(values, "client_id")
@@ -525,13 +577,12 @@ def cohort_mrr_expansion(customers: DataFrame, monthly: DataFrame, through: str
         .agg(F.count("client_id").alias("_clients"), F.sum("_units").alias("_units"))
     )
     zero = F.lit(0).cast("long")
-    current = per.select("join_month", "month_date", "_clients", F.col("_units").alias("_cur"), zero.alias("_prev"))
-    shifted = per.select(
-        "join_month", F.add_months("month_date", 1).alias("month_date"), zero.alias("_clients"), zero.alias("_cur"),
-        F.col("_units").alias("_prev"),
+    current = F.struct("month_date", "_clients", F.col("_units").alias("_cur"), zero.alias("_prev"))
+    following = F.struct(
+        F.add_months("month_date", 1).alias("month_date"), zero.alias("_clients"), zero.alias("_cur"), F.col("_units").alias("_prev")
     )
     both = (
-        current.unionByName(shifted)
+        per.select("join_month", F.inline(F.array(current, following)))
         .filter(F.col("month_date") <= F.lit(str(through)).cast("date"))
         .groupBy("join_month", "month_date")
         .agg(F.sum("_clients").alias("clients"), F.sum("_cur").alias("_cur"), F.sum("_prev").alias("_prev"))

@@ -61,20 +61,15 @@ def calendar_client_months(monthly: DataFrame, through: str | dt.date = THROUGH)
     """(client, month) with this and the previous calendar month's MRR units, 0 when absent.
 
     A client-month is kept when the client has rows in it or in the month
-    before, up to ``through``. Built as a union of each client-month with
-    itself shifted one month, then one aggregate, instead of a full outer
-    join; the repartition on client lets the later window reuse the shuffle.
+    before, up to ``through``. Each row is read once and counts towards its own
+    month and the next; the repartition on client lets the later window reuse
+    the shuffle.
     """
-    cm = monthly.select("client_id", "month_date", to_units(F.col("mrr")).alias("_units"))
-    current = cm.select("client_id", "month_date", F.col("_units").alias("_cur"), F.lit(0).cast("long").alias("_prev"))
-    shifted = cm.select(
-        "client_id",
-        F.add_months(F.col("month_date"), 1).alias("month_date"),
-        F.lit(0).cast("long").alias("_cur"),
-        F.col("_units").alias("_prev"),
-    )
+    units, zero = to_units(F.col("mrr")), F.lit(0).cast("long")
+    current = F.struct(F.col("month_date"), units.alias("_cur"), zero.alias("_prev"))
+    following = F.struct(F.add_months("month_date", 1).alias("month_date"), zero.alias("_cur"), units.alias("_prev"))
     return (
-        current.unionByName(shifted)
+        monthly.select("client_id", F.inline(F.array(current, following)))
         .filter(F.col("month_date") <= _date(through))
         .repartition("client_id")
         .groupBy("client_id", "month_date")

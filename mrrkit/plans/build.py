@@ -15,7 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mrrkit.functions.money import money_sum
 from mrrkit.operators import checks, cleaning, kpis, marts
+from mrrkit.plans import incremental
 from mrrkit.sources.exports import EXPORT_SCHEMAS, Exports
 from mrrkit.sources.tables import publish_table, publish_view, read_table
 
@@ -34,7 +36,7 @@ MART_NAMES = (
 
 
 class RulesFailed(RuntimeError):
-    """Raised by :func:`require_passing` when a data rule has violations."""
+    """Raised when a data rule has violations."""
 
 
 @dataclass
@@ -108,7 +110,7 @@ def mart_path(store_dir: str, name: str) -> str:
 
 
 def build_marts(exports: Exports, store_dir: str, as_of: str | dt.date = REPORT_DATE) -> DataFrame:
-    """Build and store the six marts, each replacing the previous build.
+    """Build and store the six marts, each replacing the previous build; the two large facts by month.
 
     Overwrites are idempotent, so a rerun after a stop stores the same tables.
     The customer and subscription dimensions do not depend on the facts, so
@@ -120,23 +122,62 @@ def build_marts(exports: Exports, store_dir: str, as_of: str | dt.date = REPORT_
     spark = exports.spark
     stg = stage(exports, as_of)
     products = publish_table(marts.product_dim(stg.products), mart_path(store_dir, "dim_products"))
-
-    def store_dimensions() -> None:
-        publish_table(marts.customer_dim(stg.customers), mart_path(store_dir, "dim_customers"))
-        publish_table(marts.subscription_dim(stg.subscriptions, as_of), mart_path(store_dir, "dim_subscriptions"))
-
+    fact_path, monthly_path = mart_path(store_dir, "fct_orders"), mart_path(store_dir, "fct_mrr_monthly")
     with ThreadPoolExecutor(max_workers=1) as pool:
-        dimensions = pool.submit(store_dimensions)
-        fact = publish_table(marts.order_fact(stg.orders, products), mart_path(store_dir, "fct_orders"))
-        monthly = publish_table(marts.mrr_monthly(fact), mart_path(store_dir, "fct_mrr_monthly"))
-        publish_table(marts.mrr_waterfall(marts.mrr_movements(monthly)), mart_path(store_dir, "fct_mrr_waterfall"))
+        dimensions = pool.submit(_store_dimensions, stg, store_dir, as_of)
+        incremental.store_fact(marts.order_fact(stg.orders, products), fact_path)
+        incremental.store_monthly(marts.mrr_monthly(incremental.read_fact(spark, fact_path)), monthly_path)
+        _store_waterfall(spark, store_dir)
         dimensions.result()
     return mart_counts(spark, store_dir)
 
 
+def _store_dimensions(stg: Staging, store_dir: str, as_of: str | dt.date) -> None:
+    publish_table(marts.customer_dim(stg.customers), mart_path(store_dir, "dim_customers"))
+    publish_table(marts.subscription_dim(stg.subscriptions, as_of), mart_path(store_dir, "dim_subscriptions"))
+
+
+def _store_waterfall(spark: SparkSession, store_dir: str) -> None:
+    monthly = incremental.read_monthly(spark, mart_path(store_dir, "fct_mrr_monthly"))
+    publish_table(marts.mrr_waterfall(marts.mrr_movements(monthly)), mart_path(store_dir, "fct_mrr_waterfall"))
+
+
+def refresh_marts(exports: Exports, loaded_since: str, store_dir: str, as_of: str | dt.date = REPORT_DATE) -> DataFrame:
+    """Bring the stored marts up to date with order lines that landed at or after ``loaded_since``.
+
+    Both facts are rewritten only in the months in which such a line was
+    ordered, from all lines of those months; files of other months stay as they
+    are. The small marts are replaced. The tables equal a full build, and a
+    refresh that stopped can be run again. Returns one row per stored month:
+    ``month_date``, ``refreshed``, ``order_lines``, ``mrr_rows`` and ``mrr``.
+    """
+    spark = exports.spark
+    stg = stage(exports, as_of)
+    products = publish_table(marts.product_dim(stg.products), mart_path(store_dir, "dim_products"))
+    _store_dimensions(stg, store_dir, as_of)
+    landed = exports.orders.filter(F.col("loaded_at") >= F.lit(loaded_since).cast("timestamp"))
+    # As many months as the calendar has, however many lines landed.
+    touched = [row.month_date for row in incremental.order_months(landed).collect()]
+    months = spark.createDataFrame([(month,) for month in touched], "month_date date")
+    fact_path, monthly_path = mart_path(store_dir, "fct_orders"), mart_path(store_dir, "fct_mrr_monthly")
+    incremental.refresh_facts(exports.orders, months, products, fact_path, monthly_path)
+    _store_waterfall(spark, store_dir)
+
+    lines = incremental.read_fact(spark, fact_path).groupBy(F.col("order_month").alias("month_date"))
+    mrr = incremental.read_monthly(spark, monthly_path).groupBy("month_date")
+    return (
+        lines.agg(F.count("*").alias("order_lines"))
+        .join(mrr.agg(F.count("*").alias("mrr_rows"), money_sum(F.col("mrr")).alias("mrr")), "month_date", "left")
+        .fillna(0, ["mrr_rows", "mrr"])
+        .select("month_date", F.col("month_date").isin(touched).alias("refreshed"), "order_lines", "mrr_rows", "mrr")
+        .orderBy("month_date")
+    )
+
+
 def read_marts(spark: SparkSession, store_dir: str) -> dict[str, DataFrame]:
     """The stored marts by name."""
-    return {n: read_table(spark, mart_path(store_dir, n)) for n in MART_NAMES}
+    readers = {"fct_orders": incremental.read_fact, "fct_mrr_monthly": incremental.read_monthly}
+    return {n: readers.get(n, read_table)(spark, mart_path(store_dir, n)) for n in MART_NAMES}
 
 
 def mart_counts(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -158,15 +199,20 @@ def rule_relations(exports: Exports, store_dir: str, as_of: str | dt.date = REPO
 
 
 def build_and_test(exports: Exports, store_dir: str, as_of: str | dt.date = REPORT_DATE) -> DataFrame:
-    """Build and store all marts, then evaluate the 26 rules over them.
+    """Build and store all marts, then evaluate the 26 rules over them; fail when a rule is broken.
 
-    The marts stay stored whatever the verdict. The report is stored beside
-    the marts (``quality_report``) and returned; :func:`require_passing`
-    turns a failing report into a failed run.
+    The marts and the report (``quality_report``, see :func:`read_quality_report`)
+    stay stored whatever the verdict. Returns the report, or raises
+    :class:`RulesFailed` naming the broken rules.
     """
     build_marts(exports, store_dir, as_of).collect()
     report = checks.quality_report(rule_relations(exports, store_dir, as_of))
-    return publish_table(report, mart_path(store_dir, "quality_report"))
+    return require_passing(publish_table(report, mart_path(store_dir, "quality_report")))
+
+
+def read_quality_report(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The report that the last :func:`build_and_test` stored."""
+    return read_table(spark, mart_path(store_dir, "quality_report"))
 
 
 def require_passing(report: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrkit.operators import checks, cleaning, kpis, marts, profiling, recognition
+from mrrkit.operators import checks, cleaning, kpis, marts, profiling, recognition, retention
 from mrrkit.plans import build, incremental, storage
 from mrrkit.plans.build import REPORT_DATE
 from mrrkit.session import store_root
@@ -250,6 +250,39 @@ def retention_rates(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.retention_rates(marts.customer_dim(cleaning.clean_customers(x.customers)), _monthly(x))
 
 
+def kpi_period_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The KPIs for 2024 beside those for 2023, each client counted once a year."""
+    x = _x(spark, folder)
+    orders = cleaning.stage_orders(x.orders)
+    return kpis.kpi_period_report(_monthly(x), _subscription_dim(x), orders, "2024-01-01", "2024-12-01")
+
+
+def revenue_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Net and gross retention of term-spread MRR against the same month a year before."""
+    return retention.revenue_retention(recognition.mrr_spread(_fact(_x(spark, folder)), THROUGH), THROUGH)
+
+
+def renewal_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Subscription terms per month of expiry, and the share renewed on time or within the grace period."""
+    return retention.renewal_rate_by_month(cleaning.stage_orders(_x(spark, folder).orders), REPORT_DATE)
+
+
+def subscription_base_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Running subscriptions at the start and end of each month, with those gained and lost."""
+    return retention.subscription_base_by_month(cleaning.clean_subscriptions(_x(spark, folder).subscriptions), THROUGH)
+
+
+def churn_by_product_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Churned subscriptions and clients per month and product category."""
+    x = _x(spark, folder)
+    return retention.churn_by_product_category(_subscription_dim(x), _fact(x))
+
+
+def cross_sell_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Which product categories lead clients on to which others, and after how many months."""
+    return retention.cross_sell_paths(_monthly(_x(spark, folder)))
+
+
 def approx_active_clients(spark: SparkSession, folder: str) -> DataFrame:
     """Per month: exact MRR with approximate distinct clients and ARPU, for very large histories."""
     return kpis.approx_active_clients(_monthly(_x(spark, folder)))
@@ -536,12 +569,22 @@ def build_marts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_and_test(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the marts and evaluate the rules; the report is returned whatever its verdict.
+    """The rule report of a build, read back from storage also when the run failed on a broken rule.
 
-    Use :func:`mrrkit.plans.build.require_passing` (or the command line) to
-    turn a failing report into a failed run.
+    :func:`mrrkit.plans.build.build_and_test` and the command line let that failure through.
     """
-    return build.build_and_test(_x(spark, folder), _store(spark, "build_and_test"), REPORT_DATE)
+    store = _store(spark, "build_and_test")
+    try:
+        return build.build_and_test(_x(spark, folder), store, REPORT_DATE)
+    except build.RulesFailed:
+        return build.read_quality_report(spark, store)
+
+
+def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the marts from lines loaded before the cutoff, then bring them up to date; figures per stored month."""
+    store = _store(spark, "refresh_marts")
+    build.build_marts(Exports(spark, folder, loaded_before=REFRESH_CUTOFF), store, REPORT_DATE)
+    return build.refresh_marts(_x(spark, folder), REFRESH_CUTOFF, store, REPORT_DATE)
 
 
 def run_kpi_framework(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from mrrkit.functions.parsing import first_of_month, strict_date
 from mrrkit.operators import cleaning, marts
 from mrrkit.plans.joins import broadcast_if_bounded
-from mrrkit.plans.storage import read_months, replace_months, write_month_partitioned
+from mrrkit.plans.storage import FACT_CLUSTER, read_months, replace_months, write_month_partitioned
 from mrrkit.plans.lineage import materialize, releasing
 
 #: Upper bound on distinct months broadcast as a filter (about 800 years of months).
@@ -35,6 +35,28 @@ MRR_SCHEMA = StructType(
 )
 
 
+#: Schema of the stored order fact.
+FACT_SCHEMA = StructType(
+    [
+        StructField("client_id", LongType()),
+        StructField("ordercode", StringType()),
+        StructField("subscription_id", LongType()),
+        StructField("product_id", StringType()),
+        StructField("product_cat_desc", StringType()),
+        StructField("product_subcat_desc", StringType()),
+        StructField("orderdate", DateType()),
+        StructField("order_month", DateType()),
+        StructField("expiredate", DateType()),
+        StructField("quantity", LongType()),
+        StructField("productprice", DoubleType()),
+        StructField("duration_months", DoubleType()),
+        StructField("flag_recurring", LongType()),
+        StructField("is_revenue_valid", BooleanType()),
+        StructField("mrr_contribution", DoubleType()),
+    ]
+)
+
+
 def order_months(raw_orders: DataFrame) -> DataFrame:
     """Distinct order months of raw order lines."""
     return raw_orders.select(first_of_month(strict_date(F.col("orderdate"), "orderdate")).alias("month_date")).distinct()
@@ -62,6 +84,16 @@ def monthly_from_typed(typed_orders: DataFrame, products: DataFrame) -> DataFram
     return marts.mrr_monthly(marts.order_fact(staged, products))
 
 
+def store_fact(fact: DataFrame, path: str) -> None:
+    """Store the order fact partitioned by order month, replacing the whole table."""
+    write_month_partitioned(fact, path, "order_month", FACT_CLUSTER, replace="all")
+
+
+def read_fact(spark: SparkSession, path: str) -> DataFrame:
+    """The stored order fact, columns in mart order."""
+    return read_months(spark, path, FACT_SCHEMA, "order_month")
+
+
 def store_monthly(monthly: DataFrame, path: str) -> None:
     """Store monthly MRR partitioned by month, replacing the whole table."""
     write_month_partitioned(monthly, path, "month_date", replace="all")
@@ -87,6 +119,21 @@ def refresh_months(raw_orders: DataFrame, months: DataFrame, products: DataFrame
         replace_months(fresh, path, months, "month_date", MRR_SCHEMA)
 
 
+def refresh_facts(raw_orders: DataFrame, months: DataFrame, products: DataFrame, fact_path: str, monthly_path: str) -> None:
+    """Replace ``months`` of the stored order fact and monthly MRR by what all raw lines of those months give.
+
+    Other months' stored files are not touched, and a rerun gives the same tables.
+    """
+    with releasing():
+        months = materialize(months, "months")
+        staged = cleaning.stage_orders(lines_in_months(raw_orders, months))
+        fact = materialize(marts.order_fact(staged, products), "fact")
+        order_month = months.withColumnRenamed("month_date", "order_month")
+        replace_months(fact, fact_path, order_month, "order_month", FACT_SCHEMA, FACT_CLUSTER)
+        monthly = materialize(marts.mrr_monthly(fact), "monthly")
+        replace_months(monthly, monthly_path, months, "month_date", MRR_SCHEMA)
+
+
 def refresh_mrr_months(raw_orders: DataFrame, new_lines: DataFrame, products: DataFrame, path: str) -> None:
     """Refresh every month in which a newly landed line has its order month.
 

@@ -67,12 +67,6 @@ def read_months(
 FACT_CLUSTER = ("client_id", "product_cat_desc", "ordercode")
 
 
-def write_partitioned(fact: DataFrame, monthly: DataFrame, fact_path: str, monthly_path: str) -> None:
-    """Store the order fact by order month and monthly MRR by month, clustered by client and category."""
-    write_month_partitioned(fact, fact_path, "order_month", FACT_CLUSTER)
-    write_month_partitioned(monthly, monthly_path, "month_date")
-
-
 def clear_months(spark: SparkSession, path: str, schema: StructType, month_col: str, months: Sequence[dt.date]) -> None:
     """Replace the given month partitions of a stored table with no rows.
 

@@ -8,6 +8,7 @@ read, because Parquet scans prune columns and push filters down.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     LongType,
@@ -90,15 +91,22 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Exports:
-    """Lazy access to the four raw exports of one folder."""
+    """Lazy access to the four raw exports of one folder.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With ``loaded_before``, an instant as text, order lines that landed later are left out.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, loaded_before: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.loaded_before = loaded_before
 
     @property
     def orders(self) -> DataFrame:
-        return read_export(self.spark, self.folder, "order_export")
+        lines = read_export(self.spark, self.folder, "order_export")
+        if self.loaded_before is None:
+            return lines
+        return lines.filter(F.col("loaded_at") < F.lit(self.loaded_before).cast("timestamp"))
 
     @property
     def customers(self) -> DataFrame:

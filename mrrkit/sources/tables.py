@@ -15,17 +15,14 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def publish_table(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` at ``path`` as Parquet, fully replacing what was stored there.
 
     Overwriting is idempotent: rerunning after a failed attempt stores the same
     rows, and no row of an earlier build survives. Returns the stored table
     read back.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.mode("overwrite").parquet(path)
     return read_table(df.sparkSession, path, df.schema)
 
 

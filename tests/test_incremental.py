@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from mrrkit.operators import cleaning
-from mrrkit.plans import incremental
+from mrrkit.plans import build, incremental
 from mrrkit.sources.exports import Exports
 
 
@@ -66,3 +66,19 @@ def test_touched_month_with_empty_result_is_cleared(spark, sf001, scratch):
     assert stored.filter(F.col("month_date") == F.lit("2022-03-01").cast("date")).count() == 0
     assert _same(stored, incremental.monthly_from_raw(corrected, products))
     assert _files(path, "2022-02-01") == untouched
+
+
+def test_refreshed_marts_equal_a_full_build(spark, data_root, scratch):
+    folder, since = f"{data_root}/sf0.001", "2024-07-01T00:00:00Z"
+    build.build_marts(Exports(spark, folder, loaded_before=since), f"{scratch}/marts")
+    months = f"{scratch}/marts/fct_mrr_monthly"
+    untouched = _files(months, "2016-03-01")
+    report = build.refresh_marts(Exports(spark, folder), since, f"{scratch}/marts").collect()
+    assert untouched and _files(months, "2016-03-01") == untouched
+    assert {r.refreshed for r in report if str(r.month_date) in ("2016-03-01", "2024-12-01")} == {False, True}
+    build.build_marts(Exports(spark, folder), f"{scratch}/full")
+    full = build.read_marts(spark, f"{scratch}/full")
+    for name, mart in build.read_marts(spark, f"{scratch}/marts").items():
+        assert _same(mart, full[name]), name
+    assert sum(r.order_lines for r in report) == full["fct_orders"].count()
+    assert build.refresh_marts(Exports(spark, folder), since, f"{scratch}/marts").collect() == report
