@@ -43,6 +43,9 @@ def test_renewals_equal_a_search_over_all_lines(spark):
         for _ in range(300)
     ]
     lines += lines[:20] + [(99, D(2023, 1, 1), None, 1, 5.0)]
+    for sub, days_late in ((101, 1), (102, 30), (103, 31), (104, 0)):
+        expiry = D(2023, 6, 1)
+        lines += [(sub, D(2023, 1, 1), expiry, 1, 5.0), (sub, expiry + dt.timedelta(days_late), D(2024, 6, 1), 1, 5.0)]
     staged = spark.createDataFrame(
         lines, "subscription_id long, orderdate date, expiredate date, flag_recurring long, productprice double"
     )
