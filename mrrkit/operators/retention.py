@@ -53,21 +53,26 @@ def revenue_retention(monthly: DataFrame, through: str | dt.date) -> DataFrame:
     ).orderBy("month_date")
 
 
+def recurring_lines(order_lines: DataFrame) -> DataFrame:
+    """Recurring lines that give a subscription a term: with an expiry after the order date, refunds left out."""
+    refund = F.coalesce(F.col("productprice") < 0, F.lit(False))
+    return order_lines.filter((F.col("flag_recurring") == 1) & F.col("subscription_id").isNotNull() & ~refund).filter(
+        F.col("expiredate") > F.col("orderdate")
+    )
+
+
 def renewal_terms(staged_orders: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
     """Each subscription term, as (subscription, expiry), with ``renewed`` and ``renewed_late``.
 
-    Terms come from recurring lines with a subscription and an expiry after
-    the order date, refunds left out. A term is renewed when a line that runs
+    Terms come from :func:`recurring_lines`. A term is renewed when a line that runs
     longer was ordered at most ``grace_days`` after its expiry, and late when
     all such lines came after the expiry. Lines are reduced to one row per
     term before the window, so a subscription has at most a row per expiry date.
     """
-    refund = F.coalesce(F.col("productprice") < 0, F.lit(False))
     longer = Window.partitionBy("subscription_id").orderBy(F.desc("expiredate")).rowsBetween(Window.unboundedPreceding, -1)
     late_by = F.datediff(F.min("first_ordered").over(longer), "expiredate")
     return (
-        staged_orders.filter((F.col("flag_recurring") == 1) & F.col("subscription_id").isNotNull() & ~refund)
-        .filter(F.col("expiredate") > F.col("orderdate"))
+        recurring_lines(staged_orders)
         .groupBy("subscription_id", "expiredate")
         .agg(F.min("orderdate").alias("first_ordered"))
         .withColumn("late_by", late_by)

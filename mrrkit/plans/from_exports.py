@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrkit.operators import checks, cleaning, kpis, marts, profiling, recognition, retention
+from mrrkit.operators import checks, cleaning, kpis, marts, profiling, recognition, renewal_risk, retention
 from mrrkit.plans import build, incremental, storage
 from mrrkit.plans.build import REPORT_DATE
 from mrrkit.session import store_root
@@ -267,6 +267,11 @@ def renewal_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return retention.renewal_rate_by_month(cleaning.stage_orders(_x(spark, folder).orders), REPORT_DATE)
 
 
+def score_renewal_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Terms expiring from 2024 on with their estimated chance of renewal, learned from earlier terms."""
+    return renewal_risk.score_renewal_risk(_fact(_x(spark, folder)), "2024-01-01", REPORT_DATE)
+
+
 def subscription_base_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Running subscriptions at the start and end of each month, with those gained and lost."""
     return retention.subscription_base_by_month(cleaning.clean_subscriptions(_x(spark, folder).subscriptions), THROUGH)
