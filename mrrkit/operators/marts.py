@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mrrkit.functions.money import contribution_units, from_units, money_sum, to_units
@@ -165,6 +165,17 @@ def client_month_units(monthly: DataFrame) -> DataFrame:
     )
 
 
+def _movement_type(now: Column, before: Column) -> Column:
+    """The movement from the previous observed month's units, null for a first month, to this one's; first match wins."""
+    return (
+        F.when(before.isNull() & (now > 0), "new")
+        .when(now > before, "expansion")
+        .when((now < before) & (now > 0), "contraction")
+        .when(before.isNotNull() & (now == 0), "churn")
+        .otherwise("flat")
+    )
+
+
 def mrr_movements(monthly: DataFrame) -> DataFrame:
     """Each client month against the client's previous observed month.
 
@@ -175,19 +186,12 @@ def mrr_movements(monthly: DataFrame) -> DataFrame:
     by_client = Window.partitionBy("client_id").orderBy("month_date")
     cm = client_month_units(monthly).withColumn("_prev", F.lag("_units").over(by_client))
     u, p = F.col("_units"), F.col("_prev")
-    movement = (
-        F.when(p.isNull() & (u > 0), "new")
-        .when(p.isNotNull() & (u > p), "expansion")
-        .when(p.isNotNull() & (u < p) & (u > 0), "contraction")
-        .when(p.isNotNull() & (u == 0), "churn")
-        .otherwise("flat")
-    )
     return cm.select(
         "client_id",
         "month_date",
         from_units(u).alias("mrr"),
         from_units(p).alias("prev_mrr"),
-        movement.alias("mrr_movement_type"),
+        _movement_type(u, p).alias("mrr_movement_type"),
         from_units(u - F.coalesce(p, F.lit(0))).alias("mrr_change"),
     )
 
@@ -234,19 +238,12 @@ def category_mrr_movements(monthly: DataFrame) -> DataFrame:
     lines = monthly.select("client_id", "month_date", "product_cat_desc", to_units(F.col("mrr")).alias("_units"))
     lines = lines.withColumn("_prev", F.lag("_units").over(by_line))
     u, p = F.col("_units"), F.col("_prev")
-    movement = (
-        F.when(p.isNull() & (u > 0), "new")
-        .when(p.isNotNull() & (u > p), "expansion")
-        .when(p.isNotNull() & (u < p) & (u > 0), "contraction")
-        .when(p.isNotNull() & (u == 0), "churn")
-        .otherwise("flat")
-    )
     return lines.select(
         "client_id",
         "month_date",
         "product_cat_desc",
         from_units(u).alias("mrr"),
-        movement.alias("mrr_movement_type"),
+        _movement_type(u, p).alias("mrr_movement_type"),
         from_units(u - F.coalesce(p, F.lit(0))).alias("mrr_change"),
     )
 
