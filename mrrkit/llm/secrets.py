@@ -27,8 +27,10 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 #: Ordinary words, examples of what is no secret.
 _WORD = re.compile(r"[^\W\d_]{8,}")
 
-#: Characters that the network sees before a candidate's start, and in all.
+#: Characters that the network sees before a finding's start, and in all.
 _BEFORE, _WINDOW = 24, 72
+#: Characters from one window to the next, so that any value of up to 48 characters is whole in one of them.
+_STEP = 24
 
 
 def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
@@ -46,6 +48,8 @@ def pattern_spans(text: str | None) -> list[tuple[str, int, int]]:
 def candidates(text: str | None, found: list[tuple[str, int, int]]) -> list[tuple[int, int, int, str]]:
     """(label, start, end, window) of all that may be a secret, and of one ordinary word.
 
+    The window of what is yet unknown holds the whole candidate with the text on both sides.
+
     The label is 1 if a fixed pattern confirms the candidate, 0 for the
     ordinary word, and -1 if nothing is known but that no pattern fits.
     Candidates are long runs with a digit and a letter outside confirmed spans.
@@ -60,14 +64,17 @@ def candidates(text: str | None, found: list[tuple[str, int, int]]) -> list[tupl
             continue
         value = run[0]
         if any(map(str.isdigit, value)):
-            out.append((-1 if any(map(str.isalpha, value)) else 0, *run.span(), _window(text, run.start())))
+            if any(map(str.isalpha, value)):
+                out.append((-1, *run.span(), _window(text, run.start(), run.end() + _BEFORE)))
+            else:
+                out.append((0, *run.span(), _window(text, run.start())))
     if word := _WORD.search(text, len(text) // 2):
         out.append((0, *word.span(), _window(text, word.start())))
     return out
 
 
-def _window(text: str, start: int) -> str:
-    return text[max(0, start - _BEFORE) : start].rjust(_BEFORE) + text[start : start + _WINDOW - _BEFORE]
+def _window(text: str, start: int, end: int = 0) -> str:
+    return text[max(0, start - _BEFORE) : start].rjust(_BEFORE) + text[start : max(end, start + _WINDOW - _BEFORE)]
 
 
 _SCAN = "struct<base:array<struct<kind:string,start:long,end:long>>,candidates:array<struct<label:int,start:long,end:long,window:string>>>"
@@ -134,6 +141,15 @@ class SecretNetwork:
         parts = [self.forward(encode(windows[i : i + 1024]))[0] for i in range(0, len(windows), 1024)]
         return _sigmoid(np.concatenate(parts or [np.zeros(0)]) * self.scale + self.shift)
 
+    def highest(self, texts: list[str]) -> np.ndarray:
+        """The highest probability in each text among overlapping windows that cover it."""
+        windows, firsts = [], []
+        for text in texts:
+            firsts.append(len(windows))
+            last = max(0, len(text) - _WINDOW)
+            windows += [text[i : i + _WINDOW] for i in [*range(0, last, _STEP), last]]
+        return np.maximum.reduceat(self.probability(windows), firsts) if texts else np.zeros(0)
+
     def learn(self, codes: np.ndarray, labels: np.ndarray, rate: float) -> None:
         """One step of gradient descent on the logistic loss."""
         outputs, (patches, best, pooled) = self.forward(codes)
@@ -216,7 +232,7 @@ def find_secrets(docs: DataFrame, max_findings: int = 6000, min_recall: float =
     @arrow_udf("array<boolean>")
     def secret(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for windows in batches:
-            flat = network.probability(windows.flatten().to_pylist()) >= network.threshold
+            flat = network.highest(windows.flatten().to_pylist()) >= network.threshold
             ends = np.concatenate([[0], np.cumsum(windows.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
             yield pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(flat))
 
@@ -262,7 +278,7 @@ def secret_spans(text: str | None, network: SecretNetwork) -> list[tuple[int, in
     """Start and end of what the patterns and the network find in a text, in order."""
     base = pattern_spans(text)
     unknown = [c for c in candidates(text, base) if c[0] == -1]
-    likely = network.probability([c[3] for c in unknown]) >= network.threshold if unknown else ()
+    likely = network.highest([c[3] for c in unknown]) >= network.threshold if unknown else ()
     return sorted([s[1:] for s in base] + [c[1:3] for c, yes in zip(unknown, likely, strict=True) if yes])
 
 

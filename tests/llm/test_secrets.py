@@ -7,7 +7,7 @@ import re
 
 import numpy as np
 
-from mrrkit.llm.secrets import find_secrets, mask_secrets, pattern_spans, train_secret_network
+from mrrkit.llm.secrets import find_secrets, mask_secrets, pattern_spans, secret_spans, train_secret_network
 
 ASSIGN = re.compile(
     r"""([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -70,3 +70,15 @@ def test_spans_and_masks(odd_docs, make_docs, no_docs):
     assert sorted(map(str, mask_secrets(odd_docs).collect())) == sorted(map(str, odd_docs.collect()))
     assert find_secrets(odd_docs).count() == odd_docs.count() and find_secrets(no_docs).count() == 0
     assert mask_secrets(no_docs).count() == 0
+
+
+def test_keys_far_inside_a_long_run_are_found():
+    rng = random.Random(5)
+    mixed = "ABCDEFGHijklmnopqrstuvwxyz0123456789"
+    words = lambda n: "/".join(rng.choice(["order", "paper", "garden", "number"]) for _ in range(n))
+    windows = [f"{words(9):.24}{credential(rng, mixed, 48) if i % 3 else words(12):.48}" for i in range(600)]
+    network = train_secret_network(windows, np.array([int(i % 3 > 0) for i in range(600)]))
+    for behind in ("", "/" + words(40)):
+        runs = [f"{words(40)}/{credential(rng, mixed)}{behind}" for _ in range(50)]
+        assert sum(secret_spans(f"see {run} there", network) == [(4, 4 + len(run))] for run in runs) >= 45
+    assert sum(bool(secret_spans(f"see {words(40)}/2 there", network)) for _ in range(50)) <= 5
