@@ -55,8 +55,9 @@ def candidates(text: str | None, found: list[tuple[str, int, int]]) -> list[tupl
     Candidates are long runs with a digit and a letter outside confirmed spans.
     """
     text, out, last = text or "", [], 0
-    for _, start, end in found:
-        out.append((1, start, end, _window(text, start)))
+    for kind, start, end in found:
+        value = _ASSIGN.match(text, start).start(2) if kind == "assign" else start
+        out.append((1, start, end, _window(text, value)))
     for run in _RUN.finditer(text):
         while last < len(found) and found[last][2] <= run.start():
             last += 1
@@ -179,15 +180,24 @@ def encode(windows: list[str]) -> np.ndarray:
     return np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4"), 127).astype(np.int64).reshape(-1, _WINDOW)
 
 
+def _within_runs(codes: np.ndarray, plain: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """The values of ``codes`` as windows show them inside a long run: up to 23 characters later, behind ordinary words."""
+    at = np.arange(_WINDOW)[None]
+    start = _BEFORE + rng.integers(0, _STEP, len(codes))[:, None]
+    words = np.roll(plain[rng.integers(0, len(plain), len(codes))], -_BEFORE, axis=1)
+    words = np.where(words == 32, rng.choice([45, 47, 61, 95], len(codes))[:, None], words)
+    return np.where(at < start, words, np.take_along_axis(codes, np.maximum(at - start + _BEFORE, 0), 1))
+
+
 def train_secret_network(
     windows: list[str], labels: np.ndarray, min_recall: float = 0.98, epochs: int = 12, seed: int = 0
 ) -> SecretNetwork:
-    """Train on labelled findings (1 a secret, 0 none), each a window of text around its start.
+    """Train on labelled findings (1 a secret, 0 none), each a window of text around its value's start.
 
-    Every fifth finding is held back. On these, a logistic fit turns outputs into
-    probabilities, and the threshold is the highest that still finds
-    ``min_recall`` of the secrets, one half at least. In half of the steps the context before
-    the value is blanked, so that a value is judged without its keyword too.
+    Every fifth finding is held back. What is to be judged has no keyword before it and may lie inside
+    a longer run, so these are judged twice: with the context before the value blanked, and behind ordinary
+    words. A logistic fit turns the outputs into probabilities, and the threshold is the highest that
+    still finds ``min_recall`` of the secrets both ways. Two thirds of the training examples are changed alike.
     With one label only, the network reports nothing.
     """
     rng = np.random.default_rng(seed)
@@ -202,15 +212,21 @@ def train_secret_network(
         for _ in range(-(-len(own) // 64)):
             rows = np.concatenate([rng.choice(side, 32) for side in sides])
             batch = own[rows].copy()
-            batch[rng.random(len(rows)) < 0.5, :_BEFORE] = 32
+            way = rng.integers(0, 3, len(rows))
+            batch[way == 1, :_BEFORE] = 32
+            batch[way == 2] = _within_runs(batch[way == 2], own[sides[0]], rng)
             network.learn(batch, kinds[rows], 0.5 * (1 - epoch / epochs))
-    outputs, truth = network.forward(codes[held])[0], labels[held].astype(float)
+    alone = codes[held]
+    alone[:, :_BEFORE] = 32
+    inside = _within_runs(codes[held], codes[held & (labels == 0)], rng)
+    outputs, truth = network.forward(np.concatenate([alone, inside]))[0], np.tile(labels[held].astype(float), 2)
     for _ in range(500):
         error = _sigmoid(outputs * network.scale + network.shift) - truth
         network.scale -= 0.1 * float((error * outputs).mean())
         network.shift -= 0.1 * float(error.mean())
-    secrets = np.sort(_sigmoid(outputs[truth == 1] * network.scale + network.shift))
-    network.threshold = max(0.5, float(secrets[int((1 - min_recall) * len(secrets))]))
+    both = _sigmoid(outputs * network.scale + network.shift).reshape(2, -1).min(axis=0)
+    secrets = np.sort(both[labels[held] == 1])
+    network.threshold = float(secrets[int((1 - min_recall) * len(secrets))])
     return network
 
 

@@ -7,7 +7,7 @@ import re
 
 import numpy as np
 
-from mrrkit.llm.secrets import find_secrets, mask_secrets, pattern_spans, secret_spans, train_secret_network
+from mrrkit.llm.secrets import candidates, find_secrets, mask_secrets, pattern_spans, secret_spans, train_secret_network
 
 ASSIGN = re.compile(
     r"""([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -82,3 +82,19 @@ def test_keys_far_inside_a_long_run_are_found():
         runs = [f"{words(40)}/{credential(rng, mixed)}{behind}" for _ in range(50)]
         assert sum(secret_spans(f"see {run} there", network) == [(4, 4 + len(run))] for run in runs) >= 45
     assert sum(bool(secret_spans(f"see {words(40)}/2 there", network)) for _ in range(50)) <= 5
+
+
+def test_recall_holds_without_the_keyword():
+    rng = random.Random(6)
+    text = f"it says here that the password = {credential(rng)} is old"
+    known = candidates(text, pattern_spans(text))[0]
+    assert known[0] == 1 and known[3] == text[text.index("=") + 2 - 24 :][:72]
+    plain = lambda: " ".join(rng.choice(["order", "paper", "2024", "number"]) for _ in range(20))
+    # One secret in four reads like ordinary text.
+    windows = [
+        f"{plain():.14}password: {plain() if i % 8 == 1 else credential(rng, n=48):.48}" if i % 2 else f"{plain():.72}" for i in range(1000)
+    ]
+    labels = np.arange(1000) % 2
+    network = train_secret_network(windows, labels)
+    held = [" " * 24 + w[24:] for i, w in enumerate(windows) if i % 5 == 4 and labels[i]]
+    assert (network.probability(held) >= network.threshold).mean() >= 0.98
