@@ -172,18 +172,26 @@ def nearest_neighbours(
         keys, searches_ = rows["key"].to_numpy(), searching["search"].to_numpy()
         own, sought = (_doubles(t["embedding"], dims) for t in (rows, searching))
         norms, lengths = np.linalg.norm(own, axis=1), np.linalg.norm(sought, axis=1)
-        # A matrix product finds the few that matter; its rounding varies with the leaf, so their scores
-        # are then summed pair by pair, which gives a pair the same score wherever it meets.
-        few, found = min(len(keys), 2 * (k + 1)), []
-        for at in range(0, len(searches_), 1000):
-            part, long = sought[at : at + 1000], lengths[at : at + 1000]
-            rough = (own / norms[:, None]) @ part.T / long
-            near = np.argpartition(-rough, few - 1, axis=0)[:few]
-            scores = (own[near] * part).sum(axis=2) / (norms[near] * long)
-            best = np.lexsort((keys[near], -scores), axis=0)[: k + 1]
-            names = np.broadcast_to(searches_[at : at + 1000], best.shape)
-            picked = keys[np.take_along_axis(near, best, 0)], np.take_along_axis(scores, best, 0)
-            found.append([x.ravel() for x in (names, *picked)])
+        # A matrix product finds the few that matter; its rounding varies with the leaf, so all within rounding
+        # error of the last of them stay, and their scores are then summed pair by pair, which gives a pair the
+        # same score wherever it meets.
+        directions = own / norms[:, None]
+        few, slack, found = min(len(keys), k + 1), 8 * dims * np.finfo(float).eps, []
+        for at in range(0, len(searches_), 250):
+            part, long = sought[at : at + 250], lengths[at : at + 250]
+            rough = part @ directions.T / long[:, None]
+            least = np.partition(rough, len(keys) - few, axis=1)[:, len(keys) - few]
+            who, near = np.nonzero(rough >= least[:, None] - slack)
+            scores = np.concatenate(
+                [
+                    (own[n] * part[w]).sum(axis=1) / (norms[n] * long[w])
+                    for w, n in ((who[i : i + 10_000], near[i : i + 10_000]) for i in range(0, len(who), 10_000))
+                ]
+            )
+            order = np.lexsort((keys[near], -scores, who))
+            starts = np.searchsorted(who, np.arange(len(part)))
+            best = order[np.arange(len(who)) - starts[who] < few]
+            found.append([searches_[at + who[best]], keys[near[best]], scores[best]])
         return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], schema=_PAIRS)
 
     leaf = ["tree", "leaf", "part"]

@@ -41,3 +41,10 @@ def test_few_vectors(spark):
     rows = nearest_neighbours(table, table.filter("vec_id = 0")).collect()
     assert {(r.query_id, r.vec_id) for r in rows} == {(0, 1)}
     assert nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
+
+
+def test_ties_of_scaled_copies_go_to_the_smallest_ids(spark):
+    vectors = [(i * 37 % 61, [3.0 * 2.0**i, 2.0**i], 0) for i in range(61)]
+    table = spark.createDataFrame(vectors, SCHEMA)
+    rows = nearest_neighbours(table, table.filter("vec_id >= 50"), trees=1, leaf_size=100).collect()
+    assert {(r.query_id, r.rank, r.vec_id) for r in rows} == {(q, n + 1, n) for q in range(50, 61) for n in range(5)}
