@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrkit.llm import decontamination, language, neighbours, packing, quality, secrets, sharding, simhash, webpages
+from mrrkit.llm import (
+    decontamination,
+    filteraudit,
+    language,
+    minhash,
+    neighbours,
+    packing,
+    quality,
+    secrets,
+    sharding,
+    simhash,
+    webpages,
+)
 
 N_SHARDS = 24
 TOKENIZER = "word_bpe_49k.json"
@@ -90,3 +102,14 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens placed in as few sequences of 2048 as possible."""
     return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_path())
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove in each language, at every step of every order."""
+    audit = filteraudit.audit_text_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return audit.withColumnsRenamed({"good_removed": "good_lost", "toxic_removed": "toxic_lost"})
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shingle count and near-duplicate group of every document, by the similarity of its word pairs."""
+    return minhash.near_duplicates(_table(spark, folder, "documents"))
