@@ -44,6 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     store = f"{store_root(spark)}/marts"
 
     if args.command == "build":
+        build.land_orders(exports, store)
         build.build_marts(exports, store, args.as_of).show()
         return 0
     if args.command == "build-and-test":

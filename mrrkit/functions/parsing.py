@@ -43,6 +43,16 @@ def strict_cast(raw: Column, to: str, what: str = "value") -> Column:
     return F.when(raw.isNull(), F.lit(None).cast(to)).otherwise(F.coalesce(number, _fail(what, raw).cast(to)))
 
 
+def unreadable_date(raw: Column) -> Column:
+    """Whether :func:`strict_date` would fail on the text; never null."""
+    return raw.isNotNull() & _iso_date(raw).isNull()
+
+
+def unreadable_number(raw: Column, to: str) -> Column:
+    """Whether :func:`strict_cast` to ``to`` would fail on the text; never null."""
+    return raw.isNotNull() & F.when(raw.rlike(_PLAIN_NUMBER), raw.try_cast(to)).isNull()
+
+
 def lenient_date(raw: Column) -> Column:
     """ISO date text as a date, null when unreadable (for profiling, never for cleaning)."""
     return _iso_date(raw)

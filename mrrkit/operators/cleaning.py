@@ -19,6 +19,8 @@ from mrrkit.functions.parsing import (
     strict_date,
     strip_trailing_commas,
     trim_spaces,
+    unreadable_date,
+    unreadable_number,
 )
 
 #: Price at or below which an order line is a placeholder, not revenue.
@@ -91,6 +93,17 @@ def clean_orders(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def order_fault(raw: DataFrame) -> Column:
+    """The first column of a raw order line that :func:`clean_orders` can't type, or null."""
+    faults = {
+        "orderdate": unreadable_date(raw["orderdate"]),
+        "expiredate": unreadable_date(raw["expiredate"]),
+        "subscription_id": unreadable_number(null_if_sentinel(raw["subscription_id"]), "long"),
+        "duration_months": unreadable_number(raw["duration_months"], "double"),
+    }
+    return F.coalesce(*(F.when(fault, name) for name, fault in faults.items()))
+
+
 def dedup_orders(orders: DataFrame) -> DataFrame:
     """One row per distinct typed order line (nulls equal each other).
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from mrrkit.functions.money import money_sum
 from mrrkit.operators import checks, cleaning, kpis, marts
-from mrrkit.plans import incremental
+from mrrkit.plans import incremental, landing
+from mrrkit.plans.lineage import materialize
 from mrrkit.sources.exports import EXPORT_SCHEMAS, Exports
 from mrrkit.sources.tables import publish_table, publish_view, read_table
 
@@ -33,6 +34,8 @@ MART_NAMES = (
     "fct_mrr_monthly",
     "fct_mrr_waterfall",
 )
+#: Where the order lines are landed by month, next to the marts.
+LANDED = "landed_orders"
 
 
 class RulesFailed(RuntimeError):
@@ -142,26 +145,57 @@ def _store_waterfall(spark: SparkSession, store_dir: str) -> None:
     publish_table(marts.mrr_waterfall(marts.mrr_movements(monthly)), mart_path(store_dir, "fct_mrr_waterfall"))
 
 
+def land_orders(exports: Exports, store_dir: str) -> None:
+    """Land all order lines by month next to the marts, for later refreshes; replaces an earlier landing."""
+    landing.land_orders(exports.orders, mart_path(store_dir, LANDED), "build", start_over=True)
+
+
 def refresh_marts(exports: Exports, loaded_since: str, store_dir: str, as_of: str | dt.date = REPORT_DATE) -> DataFrame:
     """Bring the stored marts up to date with order lines that landed at or after ``loaded_since``.
 
-    Both facts are rewritten only in the months in which such a line was
-    ordered, from all lines of those months; files of other months stay as they
-    are. The small marts are replaced. The tables equal a full build, and a
-    refresh that stopped can be run again. Returns one row per stored month:
-    ``month_date``, ``refreshed``, ``order_lines``, ``mrr_rows`` and ``mrr``.
+    Needs :func:`build_marts` and :func:`land_orders` before. The new lines are
+    landed too. Both facts are rewritten only in the months in which such a
+    line was ordered or a changed product was sold, from the landed lines of these months;
+    files of other months are neither read nor written. The small marts are
+    replaced. The tables equal a full build, and a refresh that stopped can be
+    run again. Returns one row per stored month: ``month_date``, ``refreshed``,
+    ``order_lines``, ``mrr_rows`` and ``mrr``.
     """
+    landed = mart_path(store_dir, LANDED)
+    landing.land_orders(exports.orders.filter(F.col("loaded_at") >= F.lit(loaded_since).cast("timestamp")), landed, loaded_since)
+    return _refresh(exports, landing.batch_months(exports.spark, landed, loaded_since), store_dir, as_of)
+
+
+def refresh_catalogue(exports: Exports, store_dir: str, as_of: str | dt.date = REPORT_DATE) -> DataFrame:
+    """Carry a changed product catalogue into the stored marts, as :func:`refresh_marts` does when no new lines came."""
+    return _refresh(exports, [], store_dir, as_of)
+
+
+def changed_products(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Ids of products (``product_id``) that were added or removed, or whose category or subcategory changed."""
+    old, new = (c.select("product_id", "product_cat_desc", "product_subcat_desc") for c in (old, new))
+    return old.exceptAll(new).unionByName(new.exceptAll(old)).select("product_id").distinct()
+
+
+def _refresh(exports: Exports, new_months: list[dt.date], store_dir: str, as_of: str | dt.date) -> DataFrame:
     spark = exports.spark
     stg = stage(exports, as_of)
-    products = publish_table(marts.product_dim(stg.products), mart_path(store_dir, "dim_products"))
-    _store_dimensions(stg, store_dir, as_of)
-    landed = exports.orders.filter(F.col("loaded_at") >= F.lit(loaded_since).cast("timestamp"))
-    # As many months as the calendar has, however many lines landed.
-    touched = [row.month_date for row in incremental.order_months(landed).collect()]
-    months = spark.createDataFrame([(month,) for month in touched], "month_date date")
     fact_path, monthly_path = mart_path(store_dir, "fct_orders"), mart_path(store_dir, "fct_mrr_monthly")
-    incremental.refresh_facts(exports.orders, months, products, fact_path, monthly_path)
+    catalogue_path = mart_path(store_dir, "dim_products")
+    products = materialize(marts.product_dim(stg.products), "products")
+    changed = changed_products(read_table(spark, catalogue_path, products.schema), products).select(F.col("product_id").alias("changed"))
+    sold = incremental.read_fact(spark, fact_path).select("order_month", F.col("product_id").cast("long").alias("product"))
+    selling = sold.join(changed, F.col("product") == F.col("changed"), "left_semi").select("order_month").distinct()
+    # As many months as the calendar has, however many lines came.
+    touched = sorted({*new_months, *(row[0] for row in selling.collect())})
+    if touched:
+        months = spark.createDataFrame([(month,) for month in touched], "month_date date")
+        lines = landing.read_landed(spark, mart_path(store_dir, LANDED), touched)
+        incremental.refresh_facts(lines, months, products, fact_path, monthly_path)
+    _store_dimensions(stg, store_dir, as_of)
     _store_waterfall(spark, store_dir)
+    # Last, as a refresh that is run again must still find what changed.
+    publish_table(products, catalogue_path)
 
     lines = incremental.read_fact(spark, fact_path).groupBy(F.col("order_month").alias("month_date"))
     mrr = incremental.read_monthly(spark, monthly_path).groupBy("month_date")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mrrkit.operators import checks, cleaning, kpis, marts, profiling, recognition, renewal_risk, retention
-from mrrkit.plans import build, incremental, storage
+from mrrkit.plans import build, incremental, landing, storage
 from mrrkit.plans.build import REPORT_DATE
 from mrrkit.session import store_root
 from mrrkit.sources.exports import Exports
@@ -588,7 +588,9 @@ def build_and_test(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
     """Build the marts from lines loaded before the cutoff, then bring them up to date; figures per stored month."""
     store = _store(spark, "refresh_marts")
-    build.build_marts(Exports(spark, folder, loaded_before=REFRESH_CUTOFF), store, REPORT_DATE)
+    earlier = Exports(spark, folder, loaded_before=REFRESH_CUTOFF)
+    build.land_orders(earlier, store)
+    build.build_marts(earlier, store, REPORT_DATE)
     return build.refresh_marts(_x(spark, folder), REFRESH_CUTOFF, store, REPORT_DATE)
 
 
@@ -625,10 +627,14 @@ def write_spread_partitioned(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_mrr_months(spark: SparkSession, folder: str) -> DataFrame:
     """Store monthly MRR from lines loaded before the cutoff, then refresh the months later lines touch."""
     x = _x(spark, folder)
-    path = _store(spark, "refresh/fct_mrr_monthly")
+    path, landed = _store(spark, "refresh/fct_mrr_monthly"), _store(spark, "refresh/landed_orders")
     products = cleaning.clean_products(x.products)
-    cutoff = F.lit(REFRESH_CUTOFF).cast("timestamp")
-    orders = x.orders
-    incremental.store_monthly(incremental.monthly_from_raw(orders.filter(F.col("loaded_at") < cutoff), products), path)
-    incremental.refresh_mrr_months(orders, orders.filter(F.col("loaded_at") >= cutoff), products, path)
+    is_new = F.col("loaded_at") >= F.lit(REFRESH_CUTOFF).cast("timestamp")
+    landing.land_orders(x.orders.filter(~is_new), landed, "earlier", start_over=True)
+    incremental.store_monthly(incremental.monthly_from_typed(landing.read_landed(spark, landed), products), path)
+
+    landing.land_orders(x.orders.filter(is_new), landed, "new")
+    touched = landing.batch_months(spark, landed, "new")
+    months = spark.createDataFrame([(month,) for month in touched], "month_date date")
+    incremental.refresh_monthly(landing.read_landed(spark, landed, touched), months, products, path)
     return incremental.read_monthly(spark, path)

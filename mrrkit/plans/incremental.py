@@ -119,14 +119,13 @@ def refresh_months(raw_orders: DataFrame, months: DataFrame, products: DataFrame
         replace_months(fresh, path, months, "month_date", MRR_SCHEMA)
 
 
-def refresh_facts(raw_orders: DataFrame, months: DataFrame, products: DataFrame, fact_path: str, monthly_path: str) -> None:
-    """Replace ``months`` of the stored order fact and monthly MRR by what all raw lines of those months give.
+def refresh_facts(typed_orders: DataFrame, months: DataFrame, products: DataFrame, fact_path: str, monthly_path: str) -> None:
+    """Replace ``months`` of the stored order fact and monthly MRR by what ``typed_orders``, all lines of those months, give.
 
     Other months' stored files are not touched, and a rerun gives the same tables.
     """
     with releasing():
-        months = materialize(months, "months")
-        staged = cleaning.stage_orders(lines_in_months(raw_orders, months))
+        staged = cleaning.flag_revenue_valid(cleaning.dedup_orders(typed_orders))
         fact = materialize(marts.order_fact(staged, products), "fact")
         order_month = months.withColumnRenamed("month_date", "order_month")
         replace_months(fact, fact_path, order_month, "order_month", FACT_SCHEMA, FACT_CLUSTER)
@@ -134,6 +133,12 @@ def refresh_facts(raw_orders: DataFrame, months: DataFrame, products: DataFrame,
         replace_months(monthly, monthly_path, months, "month_date", MRR_SCHEMA)
 
 
+def refresh_monthly(typed_orders: DataFrame, months: DataFrame, products: DataFrame, path: str) -> None:
+    """Replace ``months`` of the stored monthly MRR by what ``typed_orders``, all lines of those months, give."""
+    with releasing():
+        replace_months(materialize(monthly_from_typed(typed_orders, products), "monthly"), path, months, "month_date", MRR_SCHEMA)
+
+
 def refresh_mrr_months(raw_orders: DataFrame, new_lines: DataFrame, products: DataFrame, path: str) -> None:
     """Refresh every month in which a newly landed line has its order month.
 

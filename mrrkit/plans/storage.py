@@ -21,15 +21,15 @@ def write_month_partitioned(
 ) -> None:
     """Store ``df`` partitioned by ``month_col``, rows inside a month ordered by ``cluster_by``.
 
-    A range repartition on (month, cluster keys) gives each task a contiguous
-    slice of months and clients, so a big month is split over several tasks
-    and files while a task writes few month folders. ``replace='all'``
+    Rows are gathered by month, and adaptive execution splits a month that is
+    large into several tasks and files, from the sizes that the shuffle
+    measured: nothing is sampled or computed twice. ``replace='all'``
     replaces the whole table; ``replace='months'`` replaces only the months
     present in ``df`` (dynamic partition overwrite) and leaves other months'
     files untouched.
     """
     keys = [month_col, *cluster_by]
-    laid_out = (df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys))
+    laid_out = df.hint("rebalance", *([num_partitions] if num_partitions else []), month_col)
     mode = "dynamic" if replace == "months" else "static"
     (
         laid_out.sortWithinPartitions(*keys)
@@ -61,9 +61,7 @@ def read_months(
     return df.select(*schema.fieldNames())
 
 
-#: Clustering of stored order lines inside a month. The order code after client
-#: and category lets the range partitioner split one very large client's month
-#: over several tasks instead of sending it whole to one.
+#: Order of stored order lines inside a month's files.
 FACT_CLUSTER = ("client_id", "product_cat_desc", "ordercode")
 
 

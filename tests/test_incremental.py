@@ -70,6 +70,7 @@ def test_touched_month_with_empty_result_is_cleared(spark, sf001, scratch):
 
 def test_refreshed_marts_equal_a_full_build(spark, data_root, scratch):
     folder, since = f"{data_root}/sf0.001", "2024-07-01T00:00:00Z"
+    build.land_orders(Exports(spark, folder, loaded_before=since), f"{scratch}/marts")
     build.build_marts(Exports(spark, folder, loaded_before=since), f"{scratch}/marts")
     months = f"{scratch}/marts/fct_mrr_monthly"
     untouched = _files(months, "2016-03-01")
