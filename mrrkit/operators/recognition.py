@@ -34,27 +34,68 @@ def mrr_spread(fact: DataFrame, through: str | dt.date = THROUGH) -> DataFrame:
     """Recognise each valid line's contribution in each of the ``ceil(term)`` months from its order month.
 
     A line without a positive term appears only in its order month, with 0.
-    The number of months a line spans is capped at ``through`` before the
-    explode, so months past it are never generated. The explode stays inside
-    the scan's stage and the partial aggregate right after it combines a
-    task's rows per (client, month, category, subscription, product) before
-    anything is shuffled; the term multiplies rows only within a task.
+    Months past ``through`` are left out.
+
+    A line counts as two events, one where its term starts and one where it
+    ends, however long the term is. Running sums over the events of a client
+    and category give the MRR between two of them, and the months are written out only then.
+    Subscriptions and products are counted from the months in which the first
+    of their lines starts and the last one ends.
     """
     last = _date(through)
     valid = fact.filter(F.col("is_revenue_valid") & (F.col("order_month") <= last))
     term = F.col("duration_months")
+    start, end = month_index(F.col("order_month")), month_index(last) + 1
     spans = F.when(term > 0, F.ceil(term).cast("long")).otherwise(F.lit(1))
-    horizon = month_index(last) - month_index(F.col("order_month")) + 1
-    spread = valid.select(
+    units = to_units(F.col("mrr_contribution"))
+    events = F.array(
+        F.struct(start.alias("_at"), F.lit(1).alias("_lines"), units.alias("_units")),
+        F.struct(F.least(start + spans, end).cast("int").alias("_at"), F.lit(-1).alias("_lines"), (-units).alias("_units")),
+    )
+    # One shuffle by everything that is summed or counted; the three views below share it.
+    events = (
+        valid.select("client_id", "product_cat_desc", "subscription_id", "product_id", F.inline(events))
+        .groupBy("client_id", "product_cat_desc", "subscription_id", "product_id", "_at")
+        .agg(F.sum("_lines").alias("_lines"), F.sum("_units").alias("_units"))
+    )
+    line = ["client_id", "product_cat_desc"]
+    none = F.lit(0).cast("long")
+    changes = (
+        events.select(*line, "_at", "_lines", "_units", none.alias("_subscriptions"), none.alias("_products"))
+        .unionByName(_presence(events, line, "subscription_id", "_subscriptions"), allowMissingColumns=True)
+        .unionByName(_presence(events, line, "product_id", "_products"), allowMissingColumns=True)
+        .groupBy(*line, "_at")
+        .agg(*(F.sum(F.coalesce(c, none)).alias(c) for c in ("_lines", "_units", "_subscriptions", "_products")))
+    )
+    by_month = Window.partitionBy(*line).orderBy("_at")
+    running = changes.select(
+        *line,
+        "_at",
+        F.lead("_at").over(by_month).alias("_until"),
+        *(F.sum(c).over(by_month).alias(c) for c in ("_lines", "_units", "_subscriptions", "_products")),
+    ).filter("_lines > 0")
+    month = F.make_date(F.floor((F.col("_at") - 1) / 12).cast("int"), ((F.col("_at") - 1) % 12 + 1).cast("int"), F.lit(1))
+    return running.withColumn("_at", F.explode(F.sequence("_at", F.col("_until") - 1))).select(
         "client_id",
+        month.alias("month_date"),
         "product_cat_desc",
-        "subscription_id",
-        "product_id",
-        to_units(F.col("mrr_contribution")).alias("_units"),
-        "order_month",
-        F.explode(F.sequence(F.lit(0), (F.least(spans, horizon) - 1).cast("int"))).alias("_k"),
-    ).withColumn("_month", F.add_months(F.col("order_month"), F.col("_k")))
-    return aggregate_mrr(spread, month_col="_month").select(*MRR_COLUMNS)
+        from_units(F.col("_units")).alias("mrr"),
+        F.col("_subscriptions").alias("active_subscriptions"),
+        F.col("_products").alias("distinct_products"),
+    )
+
+
+def _presence(events: DataFrame, line: list[str], key: str, name: str) -> DataFrame:
+    """1 in ``name`` where the first running line of a key starts, -1 where the last one ends; null keys don't count."""
+    by_month = Window.partitionBy(*line, key).orderBy("_at")
+    running = (
+        events.filter(F.col(key).isNotNull())
+        .groupBy(*line, key, "_at")
+        .agg(F.sum("_lines").alias("_change"))
+        .withColumn("_now", F.sum("_change").over(by_month))
+    )
+    change = (F.col("_now") > 0).cast("long") - (F.col("_now") - F.col("_change") > 0).cast("long")
+    return running.select(*line, "_at", change.alias(name)).filter(F.col(name) != 0)
 
 
 def calendar_client_months(monthly: DataFrame, through: str | dt.date = THROUGH) -> DataFrame:
