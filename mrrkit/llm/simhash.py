@@ -8,7 +8,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mrrkit.llm.components import connected_components
@@ -102,7 +102,7 @@ def link_fingerprints(nodes: DataFrame, crowded: int) -> DataFrame:
     half = F.when(F.col("segment") == 0, F.col("print").bitwiseAND(0xFFFFFFFF)).otherwise(
         F.shiftrightunsigned("print", 32)
     )
-    # A fingerprint has 64 variants, hardly any of them equal, which partial aggregation keeps in memory.
+    # A fingerprint has 64 variants, hardly any of them equal.
     tasks = max(1, -(-nodes.count() // _PRINTS_PER_TASK))
     segments = nodes.repartition(tasks, "print").select("print", F.explode(F.array(F.lit(0), F.lit(1))).alias("segment")).withColumn("half", half)
     # The variant keeps which bit was deleted and from which segment, so only like variants meet.
@@ -111,25 +111,23 @@ def link_fingerprints(nodes: DataFrame, crowded: int) -> DataFrame:
     variants = segments.select("print", "segment", "half", F.explode(F.expr("sequence(0, 31)")).alias("bit")).select(
         "print", F.shiftleft(where, 32).bitwiseOR(deleted).alias("variant")
     )
+    # One shuffle sends a variant to the others like it; most have none and go no further.
+    alike = Window.partitionBy("variant")
     shared = materialize(
-        variants.groupBy("variant")
-        .agg(F.count("*").alias("members"), F.min("print").alias("a"), F.max("print").alias("b"))
-        .filter("members > 1"),
+        variants.withColumns({"members": F.count("*").over(alike), "least": F.min("print").over(alike)}).filter("members > 1"),
         "variants",
     )
     near = F.expr("bit_count(a ^ b)") <= MAX_BITS
-    pairs = shared.filter("members = 2").select("a", "b").filter(near)
-    few = shared.filter(f"members > 2 AND members <= {crowded}").select(F.col("variant").alias("key"))
-    members = materialize(variants.join(few, F.col("variant") == F.col("key")).select("variant", "print"), "members")
+    pairs = shared.filter("members = 2 AND print != least").select(F.col("print").alias("a"), F.col("least").alias("b")).filter(near)
+    few = shared.filter(f"members > 2 AND members <= {crowded}").select("variant", "print")
     joined = (
-        members.withColumnRenamed("print", "a")
-        .join(members.withColumnRenamed("print", "b"), "variant")
+        few.withColumnRenamed("print", "a")
+        .join(few.withColumnRenamed("print", "b"), "variant")
         .filter("a < b")
         .select("a", "b")
         .filter(near)
     )
-    many = shared.filter(f"members > {crowded}").select(F.col("variant").alias("key"))
-    packed = variants.join(many, F.col("variant") == F.col("key"), "left_semi").select("print").distinct()
+    packed = shared.filter(f"members > {crowded}").select("print").distinct()
     spread = packed.select(
         "print", F.explode(F.expr("array_append(transform(sequence(0, 63), i -> print ^ shiftleft(1L, i)), print)")).alias("value")
     )
