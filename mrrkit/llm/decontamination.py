@@ -160,7 +160,8 @@ def _find(text: Column, before: Column, automaton: ItemAutomaton, cut: bool) ->
             columns.append(pa.array(rest, pa.string()))
             yield pa.StructArray.from_arrays(columns, names=["n_words", "spans", "items", "rest"])
 
-    return find(text, before)
+    # Otherwise Spark would search the texts twice when a filter reads the result.
+    return find.asNondeterministic()(text, before)
 
 
 def _merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
