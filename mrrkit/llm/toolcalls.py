@@ -34,7 +34,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     Returns one row per (conv_id, call_id) of either side: ``depth`` (0 for a
     call that builds on none; ordering by depth, turn, call_id puts every call
     after the one it uses), ``turn``, ``status`` and ``message``, canonical JSON with sorted keys and no
-    white space. The status is the first that applies of ``no_call`` (a result
+    white space, in which arguments that aren't JSON stay as text. The status is the first that applies of ``no_call`` (a result
     without a call), ``cyclic`` (it builds on itself, directly or not; depth is null), ``unknown_tool``,
     ``bad_arguments``, ``no_result`` and ``linked``; ``problems`` lists what is wrong
     with the arguments. Of calls or results that share an id the earliest
@@ -60,7 +60,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     # Fields in alphabetical order; the keys inside a variant are sorted by its format.
     message = F.to_json(
         F.struct(
-            F.expr("try_parse_json(arguments)").alias("arguments"),
+            F.expr("coalesce(try_parse_json(arguments), CAST(arguments AS VARIANT))").alias("arguments"),
             F.col("call_id").alias("id"),
             F.col("name"),
             F.col("content").alias("result"),

@@ -23,7 +23,7 @@ def test_links_orders_and_checks(spark):
         (1, "a", 9, "b", "weather", '{"city": "later copy"}'),
         (1, "c", 2, "b", "weather", '{"days": "3", "when": 1}'),
         (1, "d", 3, "gone", "weather", "[1]"),
-        (1, "e", 3, None, "other", "{}"),
+        (1, "e", 3, None, "other", 'say "hi" to \n{them'),
         (1, "f", 3, "g", "weather", '{"city": "x"}'),
         (1, "g", 3, "f", "weather", '{"city": "x"}'),
         (2, "a", 1, None, "weather", '{"city": null}'),
@@ -55,6 +55,7 @@ def test_links_orders_and_checks(spark):
     assert got[1, "b"].message == (
         '{"arguments":{"city":"Ulm","days":3,"extra":{"a":[1,"é"],"z":1.5}},"id":"b","name":"weather","result":"sun"}'
     )
+    assert json.loads(got[1, "e"].message)["arguments"] == 'say "hi" to \n{them'
 
 
 def test_long_chains_and_empty_tables(spark):
