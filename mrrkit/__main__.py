@@ -61,7 +61,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.command == "kpis":
         build.build_marts(exports, store, args.as_of).collect()
-        build.run_kpi_framework(exports, store, args.as_of).show()
+        build.run_kpi_framework(spark, store).show()
         return 0
     job = getattr(from_exports, args.name or "", None)
     if job is None or args.name.startswith("_"):

@@ -275,25 +275,25 @@ KPI_NAMES = (
 )
 
 
-def kpi_results(spark: SparkSession, store_dir: str, staged_orders: DataFrame) -> dict[str, DataFrame]:
-    """The ten KPIs over the stored marts (and the staging orders, for KPIs 4 and 7)."""
+def kpi_results(spark: SparkSession, store_dir: str) -> dict[str, DataFrame]:
+    """The ten KPIs over the stored marts."""
     m = read_marts(spark, store_dir)
-    monthly, subs, customers = m["fct_mrr_monthly"], m["dim_subscriptions"], m["dim_customers"]
+    monthly, subs, customers, orders = m["fct_mrr_monthly"], m["dim_subscriptions"], m["dim_customers"], m["fct_orders"]
     return {
         "total_mrr": kpis.total_mrr(monthly),
         "mrr_growth": kpis.mrr_growth(monthly),
         "new_mrr": kpis.new_mrr(monthly),
-        "active_base": kpis.active_base(subs, staged_orders),
+        "active_base": kpis.active_base(subs, orders),
         "arpu": kpis.arpu(monthly),
         "churned_subscriptions": kpis.churned_subscriptions(subs),
-        "customer_churn_rate": kpis.customer_churn_rate(monthly, subs, staged_orders),
+        "customer_churn_rate": kpis.customer_churn_rate(monthly, subs, orders),
         "cross_sell_rate": kpis.cross_sell_rate(monthly),
         "cohort_retention": kpis.cohort_retention(customers, monthly),
         "customer_ltv": kpis.customer_ltv(monthly),
     }
 
 
-def run_kpi_framework(exports: Exports, store_dir: str, as_of: str | dt.date = REPORT_DATE) -> DataFrame:
+def run_kpi_framework(spark: SparkSession, store_dir: str) -> DataFrame:
     """Run the ten KPIs over the stored marts and store each result for reporting.
 
     KPI results land under ``<store>/kpis/<name>``. The ten KPIs are
@@ -301,9 +301,7 @@ def run_kpi_framework(exports: Exports, store_dir: str, as_of: str | dt.date = R
     runs them side by side. Returns (kpi, row_count) over the stored
     results. The marts must have been built first.
     """
-    spark = exports.spark
-    staged = stage(exports, as_of).orders
-    results = kpi_results(spark, store_dir, staged)
+    results = kpi_results(spark, store_dir)
 
     def store(item: tuple[str, DataFrame]) -> DataFrame:
         name, df = item

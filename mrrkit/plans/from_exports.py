@@ -599,7 +599,7 @@ def run_kpi_framework(spark: SparkSession, folder: str) -> DataFrame:
     x = _x(spark, folder)
     store = _store(spark, "kpi_framework")
     build.build_marts(x, store, REPORT_DATE).collect()
-    return build.run_kpi_framework(x, store, REPORT_DATE)
+    return build.run_kpi_framework(spark, store)
 
 
 def write_partitioned(spark: SparkSession, folder: str) -> DataFrame:
