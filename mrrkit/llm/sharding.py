@@ -18,15 +18,18 @@ class Shard:
     weight: float = 1.0
 
 
-def shard_tree(n_shards: int, racks: int = 3, shards_per_rack: int = 4) -> list[Shard]:
-    """Shards 0 to ``n_shards`` - 1 of weight 1, in full regions; those beyond get a region each.
+def shard_tree(n_shards: int, founded: int | None = None, racks: int = 3, shards_per_rack: int = 4) -> list[Shard]:
+    """Shards 0 to ``n_shards`` - 1 of weight 1.
 
-    A new shard thus never changes the weight of an existing region.
+    The first ``founded`` (all, if not given) share regions and racks; each later one has a region
+    of its own. So as long as ``founded`` stays what it was when the documents were
+    first placed, more shards take documents only into themselves.
     """
+    founded = n_shards if founded is None else founded
     per_region = racks * shards_per_rack
-    full = n_shards // per_region * per_region
+    regions = -(-founded // per_region)
     return [
-        Shard(n // per_region, n % per_region // shards_per_rack, n) if n < full else Shard(full // per_region + n - full, 0, n)
+        Shard(n // per_region, n % per_region // shards_per_rack, n) if n < founded else Shard(regions + n - founded, 0, n)
         for n in range(n_shards)
     ]
 

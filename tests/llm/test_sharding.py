@@ -24,6 +24,18 @@ def test_weights_and_movement(spark):
     assert all(r.c in (r.a, 4) for r in rows) and abs(sum(r.c == 4 for r in rows) / 20_000 - 0.2) < 0.015
 
 
+def test_no_shard_changes_its_region_at_any_size(spark):
+    for founded in range(1, 41):
+        tree = shard_tree(founded)
+        assert [s.shard for s in tree] == list(range(founded)) and tree == shard_tree(founded, founded)
+        for n in range(founded, 41):
+            larger = shard_tree(n + 1, founded)
+            assert larger == grow(shard_tree(n, founded))
+            assert larger[-1].region not in {s.region for s in larger[:-1]}
+    sizes = [shard_column(F.col("id").cast("string"), shard_tree(n, 24)).alias(f"s{n}") for n in (35, 36)]
+    assert all(r.s36 in (r.s35, 35) for r in spark.range(3000).select(*sizes).collect())
+
+
 def test_every_row_has_its_slot(odd_docs, no_docs):
     rows = shard_documents(odd_docs, shard_tree(3)).collect()
     texts = {r.doc_id: (r.text or "").encode() for r in odd_docs.collect()}
