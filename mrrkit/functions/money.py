@@ -80,13 +80,14 @@ _FAST_AMOUNT = 4.5e9
 
 def _decimal_contribution_units(price: Column, quantity: Column, term_months: Column) -> Column:
     t = (term_months.cast(f"decimal(24,{_TERM_PLACES})") * _pow10(_TERM_PLACES)).cast(_WHOLE)
-    units = None
-    for limit, places in _PRICE_PLACES:
-        p = (price.cast(f"decimal(38,{places})") * _pow10(places)).cast(_WHOLE)
-        scaled = t * _pow10(places - _TERM_PLACES - MONEY_SCALE)
-        exact = round_half_away(p * quantity.cast("decimal(20,0)"), scaled)
-        units = F.when(F.abs(price) < limit, exact) if units is None else units.when(F.abs(price) < limit, exact)
-    return units
+
+    def by_size(choice) -> Column:
+        """``choice(places)`` for the decimal places that a price of this size needs."""
+        return F.coalesce(*(F.when(F.abs(price) < limit, choice(places)) for limit, places in _PRICE_PLACES))
+
+    p = by_size(lambda places: (price.cast(f"decimal(38,{places})") * _pow10(places)).cast(_WHOLE))
+    scale = by_size(lambda places: _pow10(places - _TERM_PLACES - MONEY_SCALE))
+    return round_half_away(p * quantity.cast("decimal(20,0)"), t * scale)
 
 
 def contribution_units(price: Column, quantity: Column, term_months: Column) -> Column:

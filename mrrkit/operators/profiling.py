@@ -10,7 +10,7 @@ which never gathers a column's values (or its distinct values) in one task;
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,13 +46,39 @@ def column_profile(df: DataFrame) -> DataFrame:
 
 
 #: Value buckets per group used to split the prefix sums of :func:`exact_quantiles`.
-QUANTILE_BUCKETS = 4096
+QUANTILE_BUCKETS = 512
 
 
 #: Largest (group, bucket) table broadcast when the caller bounds the number of groups.
 MAX_BROADCAST_BUCKET_ROWS = 1_000_000
 
 
+def _borders_passed(borders: Column, value: Column, buckets: int) -> Column:
+    """How many of the sorted ``borders`` lie below ``value``, by binary search; at most ``4 * buckets``."""
+    steps = [2**k for k in range((2 * buckets).bit_length() - 1, -1, -1)]
+
+    def step(passed: Column, size: Column) -> Column:
+        return F.when(F.get(borders, passed + size - 1) < value, passed + size).otherwise(passed)
+
+    return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), step)
+
+
+#: Values sampled for each border that is kept; more of them make the buckets more alike in size.
+BORDER_SAMPLE = 8
+
+
+def _in_buckets(counts: DataFrame, keys: Sequence[str], buckets: int, small: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Adds the group's row count ``_n`` and each distinct value's bucket ``_b``, rising with the value."""
+    v = F.col("value")
+    classes = F.ceil(F.count(v) / (buckets * BORDER_SAMPLE)).alias("_classes")
+    sizes = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"), classes)
+    sampled = F.when(F.pmod(F.xxhash64(v), F.col("_classes")) == 0, v)
+    borders = counts.join(small(sizes), keys).groupBy(*keys, "_n").agg(F.sort_array(F.collect_list(sampled)).alias("_borders"))
+    kept = F.filter("_borders", lambda _, i: i % BORDER_SAMPLE == BORDER_SAMPLE - 1)
+    borders = borders.withColumn("_borders", kept)
+    return counts.join(small(borders), keys).withColumn("_b", _borders_passed(F.col("_borders"), v, buckets)).drop("_borders")
+
+
 def exact_quantiles(
     values: DataFrame,
     keys: Sequence[str],
@@ -64,15 +90,16 @@ def exact_quantiles(
 
     Same results as Spark's ``percentile``, without its memory profile: the
     rows are first counted per distinct value (a distributed aggregate), the
-    distinct values are cut into equal-width buckets per group, bucket totals
-    are prefix-summed (a small table, broadcast after a size check), and a
-    running count inside each bucket gives every distinct value its rank
-    range. No task holds more than one bucket of one group. The per-group
-    ranges and bucket offsets have one row per group (and bucket): when the
+    distinct values are cut into buckets at borders sampled from them, bucket
+    totals are prefix-summed (a small table, broadcast after a size check),
+    and a running count inside each bucket gives every distinct value its rank
+    range. The sample is chosen by the values' hashes: the same in every task
+    and retry, and spread evenly over the values however far apart they lie,
+    so a few extreme ones leave the buckets balanced. When the
     caller bounds the number of groups (``groups_at_most``, e.g. a fixed list
-    of columns) and the bound times ``buckets`` is small, they are broadcast;
-    otherwise adaptive execution decides from their measured size. Returns
-    ``keys`` plus one ``_q{i}`` column per quantile.
+    of columns) and the bound times ``buckets`` is small, borders and bucket
+    offsets are broadcast; otherwise adaptive execution decides from their
+    measured size. Returns ``keys`` plus one ``_q{i}`` column per quantile.
     """
     bounded = groups_at_most is not None and groups_at_most * buckets <= MAX_BROADCAST_BUCKET_ROWS
 
@@ -82,10 +109,7 @@ def exact_quantiles(
     keys = list(keys)
     v = F.col("value")
     counts = values.filter(v.isNotNull()).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_c"))
-    ranges = counts.groupBy(*keys).agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"), F.sum("_c").alias("_n"))
-    width = F.col("_hi") - F.col("_lo")
-    bucket = F.when(width > 0, F.least(F.floor((v - F.col("_lo")) / width * buckets), F.lit(buckets - 1))).otherwise(F.lit(0))
-    counts = counts.join(small(ranges), keys).withColumn("_b", bucket.cast("int"))
+    counts = _in_buckets(counts, keys, buckets, small)
     totals = counts.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_b", F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_off"))

@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,17 +55,44 @@ def dedup_stream(lines: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
     )
 
 
+#: Dedup state lies on the executors' disks, and a checkpoint stores what changed instead of all of it.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession):
+    """Settings for a stream that starts inside the block; it keeps them, the session gets its own back."""
+    before = {name: spark.conf.get(name, None) for name in STATE_ON_DISK}
+    for name, value in STATE_ON_DISK.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def land_deduplicated(lines: DataFrame, sink_dir: str, checkpoint_dir: str, delay: str = DEFAULT_DELAY) -> None:
-    """Land the deduplicated stream into ``sink_dir`` until the available input is drained."""
-    query = (
+    """Land the deduplicated stream into ``sink_dir`` until the available input is drained.
+
+    The lines remembered for dedup are kept in RocksDB, so those within the delay need not fit in memory.
+    """
+    writer = (
         dedup_stream(lines, delay)
         .writeStream.format("parquet")
         .option("path", sink_dir)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
         .trigger(availableNow=True)
-        .start()
     )
+    with _state_on_disk(lines.sparkSession):
+        query = writer.start()
     query.awaitTermination()
 
 

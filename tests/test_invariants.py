@@ -102,6 +102,17 @@ def test_exact_quantiles_match_spark_percentile(spark):
             assert got[k] == pytest.approx(want[k], rel=1e-12), k
 
 
+def test_quantile_buckets_stay_even_beside_an_extreme_value(spark):
+    from mrrkit.operators import profiling
+
+    values = [float(i) for i in range(5000)] + [1e15]
+    counts = spark.createDataFrame([("k", v, 1) for v in values], "k string, value double, _c long")
+    placed = profiling._in_buckets(counts, ["k"], 64, lambda df: df).orderBy("value").collect()
+    buckets = [r["_b"] for r in placed]
+    assert len(buckets) == 5001 and buckets == sorted(buckets)
+    assert max(buckets.count(b) for b in set(buckets)) < 4 * 5001 / 64
+
+
 def test_two_stage_top_clients_equals_one_window(monthly):
     from pyspark.sql import Window
 

@@ -103,6 +103,9 @@ def test_stream_resumes_from_checkpoint_when_more_files_arrive(spark, scratch):
     streaming.land_deduplicated(streaming.read_order_stream(spark, landing), sink, ckpt)
     first = {r.ordercode for r in spark.read.schema(streaming.landed_schema(spark)).parquet(sink).collect()}
     assert first == {"A", "B"}
+    # The restart below reads dedup state that the first run kept on disk.
+    state = [name for _, _, names in os.walk(f"{ckpt}/state") for name in names]
+    assert any(name.endswith((".changelog", ".zip")) for name in state)
     _land(spark, f"{scratch}/more", [batches[2]])
     part = f"{scratch}/more/batch-000.parquet"
     os.utime(part, (1_000_000 + 10 * 60, 1_000_000 + 10 * 60))
