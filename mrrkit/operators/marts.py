@@ -9,6 +9,7 @@ each client's month against its previous observed month.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -75,7 +76,9 @@ def subscription_dim(classified: DataFrame, as_of: str | dt.date, grace_days: in
     )
 
 
-def order_fact(staged_orders: DataFrame, products: DataFrame, max_broadcast_products: int = 200_000) -> DataFrame:
+def order_fact(
+    staged_orders: DataFrame, products: DataFrame, max_broadcast_products: int = 200_000, carry: Sequence[str] = ()
+) -> DataFrame:
     """Order lines with category, order month and monthly revenue contribution.
 
     Each line pairs with every catalogue row of its product id (left join, so
@@ -83,7 +86,8 @@ def order_fact(staged_orders: DataFrame, products: DataFrame, max_broadcast_prod
     broadcast only after checking it is under ``max_broadcast_products`` rows;
     a larger one is shuffle-joined. ``mrr_contribution`` is
     ``price * quantity / term`` rounded half away from zero to 4 places for
-    revenue-valid lines with a positive term, else 0.
+    revenue-valid lines with a positive term, else 0. Columns named in
+    ``carry`` are passed through after the others.
     """
     catalogue = products.select(
         F.col("product_id").alias("_catalogue_id"),
@@ -113,6 +117,7 @@ def order_fact(staged_orders: DataFrame, products: DataFrame, max_broadcast_prod
         "flag_recurring",
         "is_revenue_valid",
         from_units(units).alias("mrr_contribution"),
+        *carry,
     )
 
 

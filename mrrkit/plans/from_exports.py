@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrkit.operators import checks, cleaning, kpis, marts, profiling, recognition, renewal_risk, retention
+from mrrkit.operators import checks, cleaning, finance, kpis, linking, marts, profiling, recognition, renewal_risk, retention
 from mrrkit.plans import build, incremental, landing, storage
 from mrrkit.plans.build import REPORT_DATE
 from mrrkit.session import store_root
@@ -267,6 +267,22 @@ def renewal_rate_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return retention.renewal_rate_by_month(cleaning.stage_orders(_x(spark, folder).orders), REPORT_DATE)
 
 
+def deferred_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-end schedule of revenue billed for terms not yet served: opening, billed, earned, closing."""
+    return finance.deferred_revenue(cleaning.stage_orders(_x(spark, folder).orders), REPORT_DATE)
+
+
+def mrr_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each month's MRR was known at month end and in the twelve months after, as late lines landed."""
+    x = _x(spark, folder)
+    return finance.mrr_restatements(x.orders, cleaning.clean_products(x.products))
+
+
+def link_orders_to_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines exported without a subscription, with the one that adjoining terms suggest."""
+    return linking.link_orders_to_subscriptions(dedup_orders(spark, folder))
+
+
 def score_renewal_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Terms expiring from 2024 on with their estimated chance of renewal, learned from earlier terms."""
     return renewal_risk.score_renewal_risk(_fact(_x(spark, folder)), "2024-01-01", REPORT_DATE)
