@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrkit.operators import checks, cleaning, finance, kpis, linking, marts, profiling, recognition, renewal_risk, retention
+from mrrkit.operators import checks, cleaning, finance, forecast, kpis, linking, marts, profiling, recognition, renewal_risk, retention
 from mrrkit.plans import build, incremental, landing, storage
 from mrrkit.plans.build import REPORT_DATE
 from mrrkit.session import store_root
@@ -272,6 +272,11 @@ def deferred_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return finance.deferred_revenue(cleaning.stage_orders(_x(spark, folder).orders), REPORT_DATE)
 
 
+def forecast_mrr(spark: SparkSession, folder: str) -> DataFrame:
+    """Next year's MRR per product category, with last year's forecast beside the outcome."""
+    return forecast.forecast_mrr(_fact(_x(spark, folder)), REPORT_DATE)
+
+
 def mrr_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each month's MRR was known at month end and in the twelve months after, as late lines landed."""
     x = _x(spark, folder)
