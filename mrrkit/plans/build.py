@@ -127,20 +127,20 @@ def build_marts(exports: Exports, store_dir: str, as_of: str | dt.date = REPORT_
     products = publish_table(marts.product_dim(stg.products), mart_path(store_dir, "dim_products"))
     fact_path, monthly_path = mart_path(store_dir, "fct_orders"), mart_path(store_dir, "fct_mrr_monthly")
     with ThreadPoolExecutor(max_workers=1) as pool:
-        dimensions = pool.submit(_store_dimensions, stg, store_dir, as_of)
+        dimensions = pool.submit(store_dimensions, stg, store_dir, as_of)
         incremental.store_fact(marts.order_fact(stg.orders, products), fact_path)
         incremental.store_monthly(marts.mrr_monthly(incremental.read_fact(spark, fact_path)), monthly_path)
-        _store_waterfall(spark, store_dir)
+        store_waterfall(spark, store_dir)
         dimensions.result()
     return mart_counts(spark, store_dir)
 
 
-def _store_dimensions(stg: Staging, store_dir: str, as_of: str | dt.date) -> None:
+def store_dimensions(stg: Staging, store_dir: str, as_of: str | dt.date) -> None:
     publish_table(marts.customer_dim(stg.customers), mart_path(store_dir, "dim_customers"))
     publish_table(marts.subscription_dim(stg.subscriptions, as_of), mart_path(store_dir, "dim_subscriptions"))
 
 
-def _store_waterfall(spark: SparkSession, store_dir: str) -> None:
+def store_waterfall(spark: SparkSession, store_dir: str) -> None:
     monthly = incremental.read_monthly(spark, mart_path(store_dir, "fct_mrr_monthly"))
     publish_table(marts.mrr_waterfall(marts.mrr_movements(monthly)), mart_path(store_dir, "fct_mrr_waterfall"))
 
@@ -192,8 +192,8 @@ def _refresh(exports: Exports, new_months: list[dt.date], store_dir: str, as_of:
         months = spark.createDataFrame([(month,) for month in touched], "month_date date")
         lines = landing.read_landed(spark, mart_path(store_dir, LANDED), touched)
         incremental.refresh_facts(lines, months, products, fact_path, monthly_path)
-    _store_dimensions(stg, store_dir, as_of)
-    _store_waterfall(spark, store_dir)
+    store_dimensions(stg, store_dir, as_of)
+    store_waterfall(spark, store_dir)
     # Last, as a refresh that is run again must still find what changed.
     publish_table(products, catalogue_path)
 

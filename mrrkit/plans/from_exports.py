@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrkit.operators import checks, cleaning, finance, forecast, kpis, linking, marts, profiling, recognition, renewal_risk, retention
+from mrrkit.operators import checks, cleaning, finance, forecast, kpis, linking, marts, profiling, recognition, recommendation, renewal_risk, retention
 from mrrkit.plans import build, incremental, landing, storage
 from mrrkit.plans.build import REPORT_DATE
 from mrrkit.session import store_root
@@ -28,6 +28,9 @@ THROUGH = recognition.THROUGH
 #: Lines loaded at or after this instant (UTC) are "new" for the incremental refresh job.
 REFRESH_CUTOFF = "2024-07-01T00:00:00Z"
 
+#: Product offers are learned from lines ordered before this day and compared with later ones.
+LEARN_UNTIL = "2024-01-01"
+
 
 def _x(spark: SparkSession, folder: str) -> Exports:
     return Exports(spark, folder)
@@ -277,6 +280,12 @@ def forecast_mrr(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_mrr(_fact(_x(spark, folder)), REPORT_DATE)
 
 
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Five products to offer each client, learned up to a year before the report date, and whether it bought them since."""
+    x = _x(spark, folder)
+    return recommendation.recommend_products(x.orders, cleaning.clean_products(x.products), LEARN_UNTIL)
+
+
 def mrr_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each month's MRR was known at month end and in the twelve months after, as late lines landed."""
     x = _x(spark, folder)

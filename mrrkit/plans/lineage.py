@@ -38,6 +38,12 @@ def _file_system(spark: SparkSession, path: str):
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder lies at ``path``, in whichever file system it names."""
+    fs, target = _file_system(spark, path)
+    return fs.exists(target)
+
+
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     """Write ``df`` once under the checkpoint folder and return it read back."""
     spark = df.sparkSession

@@ -103,22 +103,29 @@ class Exports:
 
     @property
     def orders(self) -> DataFrame:
-        lines = read_export(self.spark, self.folder, "order_export")
+        lines = self.table("order_export")
         if self.loaded_before is None:
             return lines
         return lines.filter(F.col("loaded_at") < F.lit(self.loaded_before).cast("timestamp"))
 
     @property
     def customers(self) -> DataFrame:
-        return read_export(self.spark, self.folder, "customer_export")
+        return self.table("customer_export")
 
     @property
     def products(self) -> DataFrame:
-        return read_export(self.spark, self.folder, "product_export")
+        return self.table("product_export")
 
     @property
     def subscriptions(self) -> DataFrame:
-        return read_export(self.spark, self.folder, "subscription_export")
+        return self.table("subscription_export")
 
     def table(self, name: str) -> DataFrame:
         return read_export(self.spark, self.folder, name)
+
+
+class LandedExports(Exports):
+    """The exports as :func:`mrrkit.plans.build.land_raw_exports` stored them under ``folder``."""
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.schema(EXPORT_SCHEMAS[name]).parquet(f"{self.folder.rstrip('/')}/{name}")
