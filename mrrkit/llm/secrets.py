@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -52,7 +53,7 @@ def candidates(text: str | None, found: list[tuple[str, int, int]]) -> list[tupl
 
     The label is 1 if a fixed pattern confirms the candidate, 0 for the
     ordinary word, and -1 if nothing is known but that no pattern fits.
-    Candidates are long runs with a digit and a letter outside confirmed spans.
+    Candidates are long runs with a digit and a letter, or what confirmed spans leave of them.
     """
     text, out, last = text or "", [], 0
     for kind, start, end in found:
@@ -61,21 +62,37 @@ def candidates(text: str | None, found: list[tuple[str, int, int]]) -> list[tupl
     for run in _RUN.finditer(text):
         while last < len(found) and found[last][2] <= run.start():
             last += 1
-        if last < len(found) and found[last][1] < run.end():
-            continue
-        value = run[0]
-        if any(map(str.isdigit, value)):
-            if any(map(str.isalpha, value)):
-                out.append((-1, *run.span(), _window(text, run.start(), run.end() + _BEFORE)))
-            else:
-                out.append((0, *run.span(), _window(text, run.start())))
+        for low, high in _unconfirmed(run.span(), found, last):
+            # What a pattern confirmed stays out of the window, or its neighbour would be judged by it.
+            before = low if low > run.start() else 0
+            after = high if high < run.end() else len(text)
+            for part in _RUN.finditer(text, low, high):
+                if any(map(str.isdigit, part[0])):
+                    if any(map(str.isalpha, part[0])):
+                        out.append((-1, *part.span(), _window(text, part.start(), part.end() + _BEFORE, before, after)))
+                    else:
+                        out.append((0, *part.span(), _window(text, part.start(), 0, before, after)))
     if word := _WORD.search(text, len(text) // 2):
         out.append((0, *word.span(), _window(text, word.start())))
     return out
 
 
-def _window(text: str, start: int, end: int = 0) -> str:
-    return text[max(0, start - _BEFORE) : start].rjust(_BEFORE) + text[start : max(end, start + _WINDOW - _BEFORE)]
+def _unconfirmed(run: tuple[int, int], found: list[tuple[str, int, int]], first: int) -> Iterator[tuple[int, int]]:
+    """The parts of a run that no span of ``found``, from number ``first`` on, covers."""
+    at, end = run
+    while first < len(found) and found[first][1] < end:
+        if found[first][1] > at:
+            yield at, found[first][1]
+        at = max(at, found[first][2])
+        first += 1
+    if at < end:
+        yield at, end
+
+
+def _window(text: str, start: int, end: int = 0, low: int = 0, high: int | None = None) -> str:
+    """The text around a value, as far as it lies between ``low`` and ``high``."""
+    end = max(end, start + _WINDOW - _BEFORE)
+    return text[max(low, start - _BEFORE) : start].rjust(_BEFORE) + text[start : end if high is None else min(end, high)]
 
 
 _SCAN = "struct<base:array<struct<kind:string,start:long,end:long>>,candidates:array<struct<label:int,start:long,end:long,window:string>>>"
@@ -185,8 +202,33 @@ def _within_runs(codes: np.ndarray, plain: np.ndarray, rng: np.random.Generator)
     at = np.arange(_WINDOW)[None]
     start = _BEFORE + rng.integers(0, _STEP, len(codes))[:, None]
     words = np.roll(plain[rng.integers(0, len(plain), len(codes))], -_BEFORE, axis=1)
-    words = np.where(words == 32, rng.choice([45, 47, 61, 95], len(codes))[:, None], words)
-    return np.where(at < start, words, np.take_along_axis(codes, np.maximum(at - start + _BEFORE, 0), 1))
+    return np.where(at < start, _joined(words, rng), np.take_along_axis(codes, np.maximum(at - start + _BEFORE, 0), 1))
+
+
+#: The characters that keys are written in, besides hexadecimal digits.
+_ALPHABETS = (
+    string.ascii_letters + string.digits,
+    string.ascii_uppercase + string.digits,
+    string.ascii_lowercase + string.digits,
+    string.ascii_letters + string.digits + "+/",
+)
+
+
+def _rewritten(codes: np.ndarray, plain: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """``codes`` with other values: 16 to 48 random characters of one alphabet each, with ordinary text behind them."""
+    letters = np.array([np.resize([ord(c) for c in alphabet], 64) for alphabet in _ALPHABETS])
+    own = letters[rng.integers(0, len(letters), len(codes))]
+    drawn = np.take_along_axis(own, rng.integers(0, 64, codes.shape), 1)
+    at = np.arange(_WINDOW)[None]
+    end = _BEFORE + rng.integers(16, 49, len(codes))[:, None]
+    behind = plain[rng.integers(0, len(plain), len(codes))]
+    behind = np.where(at == end, rng.choice([32, 34, 47, 10], len(codes))[:, None], behind)
+    return np.where(at < _BEFORE, codes, np.where(at < end, drawn, behind))
+
+
+def _joined(codes: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Ordinary text as paths and names write it: a separator for every space."""
+    return np.where(codes == 32, rng.choice([45, 47, 61, 95], len(codes))[:, None], codes)
 
 
 def train_secret_network(
@@ -195,9 +237,10 @@ def train_secret_network(
     """Train on labelled findings (1 a secret, 0 none), each a window of text around its value's start.
 
     Every fifth finding is held back. What is to be judged has no keyword before it and may lie inside
-    a longer run, so these are judged twice: with the context before the value blanked, and behind ordinary
-    words. A logistic fit turns the outputs into probabilities, and the threshold is the highest that
-    still finds ``min_recall`` of the secrets both ways. Two thirds of the training examples are changed alike.
+    a longer run, so these are judged with the context before the value blanked, and behind ordinary
+    words. Findings are mostly hexadecimal, so each is judged again with a random value in another alphabet.
+    A logistic fit turns the outputs into probabilities, and the threshold is the highest that
+    still finds ``min_recall`` of all these secrets. Training examples are changed alike.
     With one label only, the network reports nothing.
     """
     rng = np.random.default_rng(seed)
@@ -207,25 +250,30 @@ def train_secret_network(
         return network
     codes = encode(windows)
     own, kinds = codes[~held], labels[~held].astype(float)
-    sides = [np.flatnonzero(kinds == k) for k in (0, 1)]
+    sides = [np.flatnonzero(kinds == k) for k in (1, 0)]
     for epoch in range(epochs):
         for _ in range(-(-len(own) // 64)):
             rows = np.concatenate([rng.choice(side, 32) for side in sides])
             batch = own[rows].copy()
+            batch[:16] = _rewritten(batch[:16], own[sides[1]], rng)
+            batch[48:] = _joined(batch[48:], rng)
             way = rng.integers(0, 3, len(rows))
             batch[way == 1, :_BEFORE] = 32
-            batch[way == 2] = _within_runs(batch[way == 2], own[sides[0]], rng)
+            batch[way == 2] = _within_runs(batch[way == 2], own[sides[1]], rng)
             network.learn(batch, kinds[rows], 0.5 * (1 - epoch / epochs))
-    alone = codes[held]
-    alone[:, :_BEFORE] = 32
-    inside = _within_runs(codes[held], codes[held & (labels == 0)], rng)
-    outputs, truth = network.forward(np.concatenate([alone, inside]))[0], np.tile(labels[held].astype(float), 2)
+    judged, plain = codes[held], codes[held & (labels == 0)]
+    rewritten = np.where(labels[held][:, None] == 1, _rewritten(judged, plain, rng), judged)
+    ways = []
+    for values in (judged, rewritten):
+        alone = values.copy()
+        alone[:, :_BEFORE] = 32
+        ways += [alone, _within_runs(values, plain, rng)]
+    outputs, truth = network.forward(np.concatenate(ways))[0], np.tile(labels[held].astype(float), len(ways))
     for _ in range(500):
         error = _sigmoid(outputs * network.scale + network.shift) - truth
         network.scale -= 0.1 * float((error * outputs).mean())
         network.shift -= 0.1 * float(error.mean())
-    both = _sigmoid(outputs * network.scale + network.shift).reshape(2, -1).min(axis=0)
-    secrets = np.sort(both[labels[held] == 1])
+    secrets = np.sort(_sigmoid(outputs * network.scale + network.shift)[truth == 1])
     network.threshold = float(secrets[int((1 - min_recall) * len(secrets))])
     return network
 

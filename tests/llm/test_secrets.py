@@ -98,3 +98,20 @@ def test_recall_holds_without_the_keyword():
     network = train_secret_network(windows, labels)
     held = [" " * 24 + w[24:] for i, w in enumerate(windows) if i % 5 == 4 and labels[i]]
     assert (network.probability(held) >= network.threshold).mean() >= 0.98
+
+
+def test_keys_of_other_alphabets_and_beside_confirmed_ones():
+    rng = random.Random(7)
+    names = ["order", "paper", "garden", "number", "2024", "letter", "17"]
+    prose = lambda n: " ".join(rng.choice(names) for _ in range(n))
+    # All findings to learn from are hexadecimal.
+    windows = [f"{prose(6):.23} {credential(rng) if i % 2 else prose(9)} {prose(9)}"[:72] for i in range(600)]
+    network = train_secret_network(windows, np.arange(600) % 2)
+    mixed = "ABCDEFGHijklmnopqrstuvwxyz0123456789"
+    access = "AKIA" + credential(rng, "ABCDEFGH234567", 16)
+    for before, after in (("", ""), (f"{access}/", ""), ("", f"/{access}"), (f"{access}/", f"/{access}")):
+        keys = [credential(rng, mixed, 30) for _ in range(50)]
+        found = [secret_spans(f"it is {before}{key}{after} as said", network) for key in keys]
+        assert sum(len(spans) == 1 + len(before + after) // 21 for spans in found) >= 47
+    harmless = [secret_spans(f"{access}/garden-paper-number-{i} as said", network) for i in range(50)]
+    assert sum(len(spans) > 1 for spans in harmless) <= 5
