@@ -1,13 +1,15 @@
 """Data-quality rules: each check returns the violating rows; no rows means pass.
 
 :func:`quality_report` evaluates all 26 rules of the build as one small table
-of violation counts. Row rules of a relation are counted in one aggregate pass
-over it, so the report reads each relation once for them.
+of violation counts. Row rules of a relation are counted in one aggregate over
+its broken rows only, which few files hold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -119,25 +121,19 @@ def quality_report(relations: Mapping[str, DataFrame], min_price: float = PLACEH
     stg_subscriptions, fct_orders, fct_mrr_monthly, fct_mrr_waterfall,
     dim_customers, dim_products and dim_subscriptions to DataFrames.
     """
+    row_rules = {table: [(f"not_null:{c}", F.col(c).isNull()) for c in columns] for table, columns in NOT_NULL_RULES.items()}
+    unpaid = F.col("is_revenue_valid") & (F.col("productprice") <= F.lit(min_price))
+    row_rules["stg_orders"].append(("revenue_valid_implies_positive_price", unpaid))
+    row_rules["fct_mrr_monthly"].append(("mrr_non_negative", F.col("mrr") < 0))
+    row_rules["stg_subscriptions"].append(
+        ("accepted_values:subscription_status_clean", ~F.col("subscription_status_clean").isin(*STATUS_CLASSES))
+    )
     parts: list[DataFrame] = []
-    for table, columns in NOT_NULL_RULES.items():
-        df = relations[table]
-        aggs = [F.count_if(F.col(c).isNull()).alias(f"_nn_{c}") for c in columns]
-        rules = [(f"not_null:{c}", f"_nn_{c}") for c in columns]
-        extra = []
-        if table == "stg_orders":
-            aggs.append(
-                F.count_if(F.col("is_revenue_valid") & (F.col("productprice") <= F.lit(min_price))).alias("_price")
-            )
-            extra.append(("revenue_valid_implies_positive_price", "_price"))
-        if table == "fct_mrr_monthly":
-            aggs.append(F.count_if(F.col("mrr") < 0).alias("_neg"))
-            extra.append(("mrr_non_negative", "_neg"))
-        if table == "stg_subscriptions":
-            cls = F.col("subscription_status_clean")
-            aggs.append(F.count_if(cls.isNotNull() & ~cls.isin(*STATUS_CLASSES)).alias("_acc"))
-            extra.append(("accepted_values:subscription_status_clean", "_acc"))
-        parts.append(_rule_rows(table, df.agg(*aggs), rules + extra))
+    for table, rules in row_rules.items():
+        # Spark carries the filter into the scan, below the dedup of order lines, so only broken rows are shuffled.
+        broken = relations[table].filter(reduce(or_, (violated for _, violated in rules)))
+        counts = broken.agg(*[F.count_if(violated).alias(f"_{i}") for i, (_, violated) in enumerate(rules)])
+        parts.append(_rule_rows(table, counts, [(rule, f"_{i}") for i, (rule, _) in enumerate(rules)]))
     for table, key in UNIQUE_RULES.items():
         counts = duplicate_keys(relations[table], key).agg(F.count(F.lit(1)).alias("_dup"))
         parts.append(_rule_rows(table, counts, [(f"unique:{key}", "_dup")]))
