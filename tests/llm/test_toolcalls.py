@@ -65,3 +65,24 @@ def test_long_chains_and_empty_tables(spark):
     rows = link_tool_calls(spark.createDataFrame(chain, CALLS), empty, tools).collect()
     assert all(r.depth == int(r.call_id) and r.status == "no_result" for r in rows) and len(rows) == 40
     assert link_tool_calls(spark.createDataFrame([], CALLS), empty, tools.limit(0)).count() == 0
+
+
+def test_lists_of_types_allowed_values_and_schemas_beyond_the_check(spark):
+    unit = {"type": ["string", "null"], "enum": ["C", "F", None]}
+    nested = {"properties": {"at": {"type": "object", "properties": {"x": {"type": "number"}}}}}
+    tools = [("weather", json.dumps({"properties": {"unit": unit, "days": {"enum": [1, "2"]}, "any": {}}})), ("map", json.dumps(nested))]
+    tools.append(("either", json.dumps({"anyOf": [{"required": ["a"]}]})))
+    given = {
+        "fits": ("weather", {"unit": None, "days": 1, "any": [2]}, "linked", []),
+        "type": ("weather", {"unit": 3}, "bad_arguments", ["wrong type unit"]),
+        "value": ("weather", {"unit": "K", "days": "1"}, "bad_arguments", ["value not allowed days", "value not allowed unit"]),
+        "nested": ("map", {"at": {"x": "far"}}, "unchecked", []),
+        "choice": ("either", {}, "unchecked", []),
+    }
+    calls = [(1, key, 1, None, name, json.dumps(arguments)) for key, (name, arguments, _, _) in given.items()]
+    found = link_tool_calls(
+        spark.createDataFrame(calls, CALLS),
+        spark.createDataFrame([(1, key, 2, "ok") for key in given], RESULTS),
+        spark.createDataFrame(tools, "name string, parameters string"),
+    )
+    assert {r.call_id: (r.status, r.problems) for r in found.collect()} == {k: v[2:] for k, v in given.items()}
