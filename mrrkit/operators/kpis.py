@@ -203,13 +203,15 @@ def _retained_at_offsets(members: DataFrame, monthly: DataFrame, offsets: Sequen
 
     Each member row asks for its few target months, and those are matched to
     client months with an equi-join on (client, month): selective, and a
-    large client's rows spread over its months instead of one key.
+    large client's rows spread over its months instead of one key. Both sides
+    are shuffled: the targets are several times the customers, far more than
+    their size estimate says, so they must not be broadcast.
     """
     targets = members.select(
         "client_id", "join_month", F.explode(F.array(*[F.lit(k) for k in offsets])).alias("_offset")
     ).withColumn("_target", F.add_months(F.col("join_month"), F.col("_offset")))
     cm = client_months(monthly)
-    hits = targets.join(
+    hits = targets.hint("merge").join(
         cm, (targets["client_id"] == cm["client_id"]) & (targets["_target"] == cm["month_date"])
     )
     return hits.select("join_month", "_offset", targets["client_id"]).distinct()

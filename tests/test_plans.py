@@ -68,3 +68,11 @@ def test_cohort_retention_joins_on_client_and_month(spark, sf001):
     plan = _plan(fx.cohort_retention(spark, sf001))
     joins = re.findall(r"(?:BroadcastHashJoin|SortMergeJoin|ShuffledHashJoin) \[([^\]]*)\]", plan)
     assert any("client_id" in j and "," in j for j in joins)
+
+
+@pytest.mark.parametrize("job", [fx.cohort_retention])
+def test_cohort_members_are_not_broadcast(spark, sf001, job):
+    import re
+
+    joins = re.findall(r"(\w+Join) \[([^\]]*)\]", _plan(job(spark, sf001)))
+    assert [kind for kind, keys in joins if "_target" in keys] == ["SortMergeJoin"]
