@@ -70,7 +70,7 @@ def test_cohort_retention_joins_on_client_and_month(spark, sf001):
     assert any("client_id" in j and "," in j for j in joins)
 
 
-@pytest.mark.parametrize("job", [fx.cohort_retention])
+@pytest.mark.parametrize("job", [fx.cohort_retention, fx.retention_rates])
 def test_cohort_members_are_not_broadcast(spark, sf001, job):
     import re
 
