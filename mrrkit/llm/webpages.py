@@ -121,21 +121,32 @@ def shared_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
-def without_shared(lines: list[str], path: str, neighbours: list[tuple[str, list[str]]], frame: set[str]) -> list[str]:
-    """``lines`` less the site's ``frame`` and those shared with the neighbour whose URL path is nearest.
+def repeated_lines(
+    lines: list, sizes: list[int], sure: bool, path: str, neighbours: list[tuple[str, list]], frame: set
+) -> list[int]:
+    """Places in ``lines`` of what the site repeats: its ``frame``, and what the neighbour with the nearest URL path shares.
 
     A neighbour that shares over half of the characters outside the frame is a near copy of the
     page, whose shared lines are text, so the next one is asked.
+
+    ``sure`` lines are an article's own, which may quote another page or have headings that each
+    page has. Of them only the frame before and after the text counts, where a neighbour has it
+    too, such as a call to subscribe. If it is over half of the article, it is copied text.
     """
     near = sorted(neighbours, key=lambda n: -len(commonprefix([path, n[0]])))
+    if sure:
+        shared = shared_lines(lines, near[0][1]) if frame and near else set()
+        own = [i for i, line in enumerate(lines) if line not in frame or i not in shared]
+        ends = [*range(own[0]), *range(own[-1] + 1, len(lines))] if own else []
+        return ends if 2 * sum(sizes[i] for i in ends) <= sum(sizes) else []
     own = {i for i, line in enumerate(lines) if line not in frame}
-    size = sum(len(lines[i]) for i in own)
+    size = sum(sizes[i] for i in own)
     for _, other in near:
         shared = own & shared_lines(lines, other)
-        if 2 * sum(len(lines[i]) for i in shared) <= size:
+        if 2 * sum(sizes[i] for i in shared) <= size:
             own -= shared
             break
-    return [lines[i] for i in sorted(own)]
+    return [i for i in range(len(lines)) if i not in own]
 
 
 def _blocks(html: str) -> Column:
@@ -148,16 +159,17 @@ def _blocks(html: str) -> Column:
     return blocks(html)
 
 
-def _difference(page: Column, before: str, after: str) -> Column:
-    @arrow_udf("array<string>")
-    def difference(own: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
+def _repeated(page: Column, before: str, after: str) -> Column:
+    @arrow_udf("array<int>")
+    def repeated(own: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
         out = []
         for page, *others in zip(own.to_pylist(), before.to_pylist(), after.to_pylist(), strict=True):
             same_host = [(o["path"], o["lines"]) for o in others if o and o["host"] == page["host"]]
-            out.append(without_shared(page["lines"], page["path"], same_host, set(page["frame"] or ())))
-        return pa.array(out, pa.list_(pa.string()))
+            frame = set(page["frame"] or ())
+            out.append(repeated_lines(page["lines"], page["sizes"], page["sure"], page["path"], same_host, frame))
+        return pa.array(out, pa.list_(pa.int32()))
 
-    return difference(page, before, after)
+    return repeated(page, before, after)
 
 
 def _frames(pages: DataFrame) -> DataFrame:
@@ -172,47 +184,54 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """The main text of every page: ``page_id``, ``url``, ``text`` and ``n_chars``, one row per row of ``pages``.
 
     The text is the article's blocks in page order, one per line, with
-    character references decoded. Text that an ``article`` or ``main`` element
-    encloses is certain. On pages without one, what the site repeats is
-    found by comparison: pages of a host with equal lines count as one, and lines that over
-    three quarters of the host's pages hold are deleted. The pages are then ordered by URL path,
-    each is aligned with its nearest neighbour by a longest common subsequence
+    character references decoded. What the site repeats is found by comparing
+    its pages: pages of a host with equal lines count as one, and lines that over
+    three quarters of the host's pages hold are its frame. The pages are then ordered by URL
+    path, each is aligned with its nearest neighbour by a longest common subsequence
     of lines, and shared lines are deleted, unless the neighbour is a near copy. On a host with
     two different pages, nothing tells a frame from copied text, so lines
-    that make up over half of a page stay.
+    that make up over half of a page stay. Text that an ``article`` or ``main`` element
+    encloses loses only the frame at its start and end (see :func:`repeated_lines`).
+
+    Pages are compared by hashes of their lines. Each page is parsed once for these and
+    once for its text, which is cheaper than to store the texts in between.
 
     A null or empty page has the text ''. Pages without a URL are compared
     with each other. An empty table gives an empty result.
     """
     address = F.lower(F.coalesce("url", F.lit("")))
-    parsed = materialize(
-        pages.select(
-            "page_id",
-            "url",
-            _blocks("html").alias("blocks"),
-            F.regexp_extract(address, r"^[^/?#]*//([^/?#]*)", 1).alias("host"),
-            F.regexp_extract(address, r"^(?:[^/?#]*//[^/?#]*)?([^?#]*)", 1).alias("path"),
-        ),
-        "pages",
-    )
-    parsed = parsed.withColumn("lines", F.col("blocks.text")).withColumn(
-        "open", F.exists("blocks", lambda b: ~b.sure)
-    )
+    sure = F.exists("blocks", lambda b: b.sure)
+    content = F.concat_ws("\n", sure.cast("string"), F.col("blocks.text"))
+    parsed = pages.select(
+        "page_id",
+        "url",
+        _blocks("html").alias("blocks"),
+        F.regexp_extract(address, r"^[^/?#]*//([^/?#]*)", 1).alias("host"),
+        F.regexp_extract(address, r"^(?:[^/?#]*//[^/?#]*)?([^?#]*)", 1).alias("path"),
+    ).withColumn("digest", F.unhex(F.sha2(content.cast("binary"), 256)))
     copy = ["host", "digest"]
-    unsure = parsed.filter("open").withColumn("digest", F.sha2(F.array_join("lines", "\n").cast("binary"), 256))
-    distinct = materialize(
-        unsure.groupBy(*copy).agg(F.min("path").alias("path"), F.first("lines").alias("lines")), "distinct-pages"
+    outlines = parsed.filter(F.size("blocks") > 0).select(
+        *copy,
+        "path",
+        F.transform("blocks", lambda b: F.xxhash64(b.text)).alias("lines"),
+        F.transform("blocks", lambda b: F.length(b.text)).alias("sizes"),
+        sure.alias("sure"),
     )
+    firsts = [F.first(c).alias(c) for c in ("lines", "sizes", "sure")]
+    distinct = materialize(outlines.groupBy(*copy).agg(F.min("path").alias("path"), *firsts), "distinct-pages")
     order = ["host", "path", "digest"]
-    framed = distinct.join(_frames(distinct), "host", "left").repartitionByRange(*order).sortWithinPartitions(*order)
+    frames = materialize(_frames(distinct), "frames")
+    framed = distinct.join(frames, "host", "left").repartitionByRange(*order).sortWithinPartitions(*order)
     ranked = number_rows(framed, [], "at", "neighbours")
     page = F.struct("host", "path", "lines")
     before = ranked.select((F.col("at") + 1).alias("at"), page.alias("before"))
     after = ranked.select((F.col("at") - 1).alias("at"), page.alias("after"))
     compared = ranked.join(before, "at", "left").join(after, "at", "left")
-    own = F.struct("host", "path", "lines", "frame")
-    compared = compared.select(*copy, _difference(own, "before", "after").alias("lines"))
-    compared = unsure.select("page_id", "url", *copy).join(compared, copy).select("page_id", "url", "lines")
-    whole = parsed.filter("NOT open").select("page_id", "url", "lines").unionByName(compared)
-    text = F.array_join("lines", "\n")
-    return whole.select("page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))
+    own = F.struct("host", "path", "lines", "sizes", "sure", "frame")
+    compared = compared.select(*copy, _repeated(own, "before", "after").alias("repeated"))
+    # Stored, so that Spark knows how few pages lose lines and need not shuffle all texts to find them.
+    losing = materialize(compared.filter(F.size("repeated") > 0), "repeated-lines")
+    kept = F.filter("blocks", lambda b, i: ~F.array_contains(F.coalesce("repeated", F.array().cast("array<int>")), i))
+    text = F.array_join(F.transform(kept, lambda b: b.text), "\n")
+    texts = parsed.join(losing, copy, "left").select("page_id", "url", text.alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -68,3 +68,16 @@ def test_copies_and_short_texts_lose_the_frame_too(spark):
     pages = [(i, f"http://a.org/{i:02}", "".join(f"<p>{p}" for p in [*frame, *t.split("\n"), "Imprint"])) for i, t in enumerate(texts)]
     rows = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
     assert [r.text for r in sorted(rows)] == texts
+
+
+def test_articles_lose_what_the_site_repeats_around_their_text(spark):
+    site = "<article><p>Read us daily</p><h1>Dish {0}</h1><h2>Method</h2><p>{1}</p><p>Subscribe now</p></article>"
+    own = [f"Recipe {i} has steps that no other page of the site has" for i in range(4)]
+    pages = [(i, f"http://a.org/{i}", site.format(i, t)) for i, t in enumerate(own)]
+    # Versions of one article share nearly all lines, which are its text.
+    story = "<main><h1>Story</h1><p>All versions tell the same long story</p><p>Version {}</p></main>"
+    pages += [(i, f"http://b.org/{i}", story.format(i)) for i in range(4, 8)]
+    rows = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    texts = {r.page_id: r.text for r in rows}
+    assert [texts[i] for i in range(4)] == [f"Dish {i}\nMethod\n{t}" for i, t in enumerate(own)]
+    assert [texts[i] for i in range(4, 8)] == [f"Story\nAll versions tell the same long story\nVersion {i}" for i in range(4, 8)]
