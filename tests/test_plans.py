@@ -76,3 +76,14 @@ def test_cohort_members_are_not_broadcast(spark, sf001, job):
 
     joins = re.findall(r"(\w+Join) \[([^\]]*)\]", _plan(job(spark, sf001)))
     assert [kind for kind, keys in joins if "_target" in keys] == ["SortMergeJoin"]
+
+
+def test_only_lines_with_equal_hashes_are_compared_in_full(spark):
+    from mrrkit.operators.checks import order_issue_report
+    from mrrkit.sources.exports import ORDER_EXPORT
+
+    # Hashes skip nulls, so the last two lines have the same one and still differ.
+    lines = [(1, a, b, *[None] * 10) for a, b in [("x", "y"), ("x", "y"), ("x", "y"), ("z", None), (None, "z")]]
+    report = order_issue_report(spark.createDataFrame(lines, ORDER_EXPORT))
+    assert {r.issue: r.lines for r in report.collect()}["duplicate"] == 2
+    assert "LeftSemi" in _plan(report)
