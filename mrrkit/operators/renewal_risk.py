@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from mrrkit.operators.marts import GRACE_DAYS
 from mrrkit.operators.retention import recurring_lines, renewal_terms
+from mrrkit.plans.lineage import materialize
 
 _FORMULA = "label ~ category + months + price + quantity + earlier_terms + days"
 
@@ -55,10 +56,11 @@ def score_renewal_risk(
 
     A logistic regression learns from the terms whose grace period was over at
     ``score_from``, so nothing that was unknown then enters the estimate. With
-    no such term, every probability is 0.5.
+    no such term, every probability is 0.5. The terms are stored first, as
+    learning reads them several times.
     """
     outcome = renewal_terms(fact, grace_days).select("subscription_id", "expiredate", "renewed")
-    terms = describe_terms(fact).join(outcome, ["subscription_id", "expiredate"])
+    terms = materialize(describe_terms(fact).join(outcome, ["subscription_id", "expiredate"]), "terms")
 
     def decided(day: str | dt.date) -> Column:
         return F.col("expiredate") < F.date_sub(F.lit(str(day)).cast("date"), grace_days)

@@ -32,3 +32,8 @@ def test_without_a_past_every_chance_is_even(spark, data_root):
     fact = fx.order_fact(spark, f"{data_root}/sf0.001").filter("expiredate >= date'2024-01-01'")
     chances = renewal_risk.score_renewal_risk(fact, "2024-01-01", "2025-01-01").select("renewal_probability").distinct()
     assert [r[0] for r in chances.collect()] == [0.5]
+
+
+def test_order_lines_are_read_once_to_learn_and_score(spark, sf001):
+    plan = fx.score_renewal_risk(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "expiredate" in plan and "productprice" not in plan
