@@ -44,14 +44,14 @@ def land_orders(raw: DataFrame, store: str, batch: str, start_over: bool = False
     quarantine, with ``fault``, the first such column. With ``start_over`` the
     batch replaces everything that was landed before.
     """
+    checked = raw.withColumn("fault", F.coalesce(order_fault(raw), F.when(raw["orderdate"].isNull(), "orderdate")))
+    good = clean_orders(checked.filter("fault IS NULL"), carry=["loaded_at"])
+    good = good.withColumns({"order_month": first_of_month(F.col("orderdate")), "batch": F.lit(batch)})
     with releasing():
-        # Read once: the delivery may be a large scan of the export.
-        checked = materialize(raw.withColumn("fault", F.coalesce(order_fault(raw), F.when(raw["orderdate"].isNull(), "orderdate"))), "delivery")
-        good = clean_orders(checked.filter("fault IS NULL"), carry=["loaded_at"])
-        good = good.withColumns({"order_month": first_of_month(F.col("orderdate")), "batch": F.lit(batch)})
-        bad = checked.filter("fault IS NOT NULL").withColumn("batch", F.lit(batch))
-        _replace(bad, _quarantine_path(store), ["batch"], start_over)
+        # The few lines set aside are stored first, as the delivery may read the quarantine; a copy of all lines would cost more than a second scan.
+        bad = materialize(checked.filter("fault IS NOT NULL").withColumn("batch", F.lit(batch)), "faulty")
         _replace(good, _lines_path(store), ["order_month", "batch"], start_over)
+        _replace(bad, _quarantine_path(store), ["batch"], start_over)
 
 
 def _replace(rows: DataFrame, path: str, keys: list[str], everything: bool) -> None:

@@ -77,3 +77,17 @@ def test_marts_follow_the_catalogue(spark, data_root, scratch):
         assert mart.exceptAll(full[name]).count() == full[name].exceptAll(mart).count() == 0, name
     again = build.refresh_catalogue(Exports(spark, folder), store).collect()
     assert not any(r.refreshed for r in again) and [r[2:] for r in again] == [r[2:] for r in report]
+
+
+def test_only_lines_set_aside_are_copied(spark, scratch, monkeypatch):
+    copied = []
+
+    def counting(df, label):
+        copied.append(df.count())
+        return materialize(df, label)
+
+    materialize = landing.materialize
+    monkeypatch.setattr(landing, "materialize", counting)
+    lines = [_line("a", "2023-01-05"), _line("b", "2023-02-01"), _line("c", "05/01/2023")]
+    landing.land_orders(spark.createDataFrame(lines, ORDER_EXPORT), scratch, "one", start_over=True)
+    assert copied == [1]
