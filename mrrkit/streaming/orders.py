@@ -56,9 +56,11 @@ def dedup_stream(lines: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
 
 
 #: Dedup state lies on the executors' disks, and a checkpoint stores what changed instead of all of it.
+#: Keeping count of the remembered lines would cost a further lookup for each one that comes or goes.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

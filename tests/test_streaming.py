@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.readwriter import DataStreamWriter
 
 import golden
 from mrrkit.operators import cleaning, marts
@@ -58,6 +60,21 @@ def test_dedup_stream_without_late_lines_equals_batch_dedup(spark, scratch):
     assert spark.read.schema(streaming.landed_schema(spark)).parquet(sink).count() == 4
 
 
+def test_each_line_is_looked_up_once(spark, scratch, monkeypatch):
+    started = []
+
+    def start(writer, *args, **kwargs):
+        started.append(begin(writer, *args, **kwargs))
+        return started[-1]
+
+    begin = DataStreamWriter.start
+    monkeypatch.setattr(DataStreamWriter, "start", start)
+    _land(spark, f"{scratch}/in", [[_line(code, "2024-05-01", "2024-05-01") for code in "ABCDE"]])
+    streaming.land_deduplicated(streaming.read_order_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/ckpt")
+    state = json.loads(started[0].recentProgress[0].json)["stateOperators"][0]
+    assert state["customMetrics"]["rocksdbGetCount"] == 5
+
+
 def test_only_late_lines_may_be_missing(spark, scratch):
     batches = [
         [_line("A", "2024-03-01", "2024-03-01")],
