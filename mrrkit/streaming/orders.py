@@ -16,6 +16,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mrrkit.functions.parsing import first_of_month
 from mrrkit.operators import cleaning, marts
 from mrrkit.plans import incremental
 from mrrkit.plans.storage import replace_months
@@ -103,12 +104,15 @@ def landed_schema(spark: SparkSession):
     return cleaning.clean_orders(spark.createDataFrame([], ORDER_EXPORT)).schema
 
 
-def _null_safe_anti(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols])
-    cond = None
+def _not_among(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows of ``left`` that no row of ``right`` equals in ``cols``, nulls equal to each other.
+
+    Rows meet by one hash, so they are shuffled and sorted by a single number, and are then compared in full.
+    """
+    r = right.select(F.xxhash64(*cols).alias("_r_hash"), *[F.col(c).alias(f"_r_{c}") for c in cols])
+    cond = F.xxhash64(*[left[c] for c in cols]) == r["_r_hash"]
     for c in cols:
-        term = left[c].eqNullSafe(r[f"_r_{c}"])
-        cond = term if cond is None else cond & term
+        cond = cond & left[c].eqNullSafe(r[f"_r_{c}"])
     return left.join(r, cond, "left_anti")
 
 
@@ -117,7 +121,8 @@ class MrrTableMaintainer:
 
     Landed lines are stored partitioned by order month, so finding repeats
     of a batch's lines and recomputing a month read only the months the
-    batch touches.
+    batch touches. Each distinct line is landed once, also when a batch is
+    replayed, so a month is summed without looking for repeats again.
     """
 
     def __init__(self, products: DataFrame, landed_dir: str, mrr_dir: str):
@@ -131,19 +136,15 @@ class MrrTableMaintainer:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        typed = cleaning.dedup_orders(cleaning.clean_orders(batch))
-        typed = typed.withColumn("order_month", F.trunc(F.col("orderdate"), "month"))
-        months = typed.select(F.col("order_month").alias("month_date")).distinct()
+        # As many values as the calendar has months; as literals they keep Spark out of all other folders.
+        touched = [r.month_date for r in incremental.order_months(batch).collect()]
+        months = spark.createDataFrame([(month,) for month in touched], "month_date date")
+        in_months = F.col("order_month").isin(touched)
+        typed = cleaning.dedup_orders(cleaning.clean_orders(batch)).withColumn("order_month", first_of_month(F.col("orderdate")))
         with releasing():
-            months = materialize(months, "months")
-            # As many values as the calendar has months; as literals they keep Spark out of all other folders.
-            in_months = F.col("order_month").isin([r.month_date for r in months.collect()])
-            existing = self.landed(spark).filter(in_months)
-            new = materialize(_null_safe_anti(typed, existing, cleaning.ORDER_COLUMNS), "new-lines")
-            by_month = new.repartitionByRange("order_month", "client_id", "ordercode")
-            by_month.write.mode("append").partitionBy("order_month").parquet(self.landed_dir)
-            touched = self.landed(spark).filter(in_months).drop("order_month")
-            staged = cleaning.flag_revenue_valid(cleaning.dedup_orders(touched))
+            new = materialize(_not_among(typed, self.landed(spark).filter(in_months), cleaning.ORDER_COLUMNS), "new-lines")
+            new.hint("rebalance", "order_month").write.mode("append").partitionBy("order_month").parquet(self.landed_dir)
+            staged = cleaning.flag_revenue_valid(self.landed(spark).filter(in_months).drop("order_month"))
             fresh = materialize(marts.mrr_monthly(marts.order_fact(staged, self.products)), "monthly")
             replace_months(fresh, self.mrr_dir, months, "month_date", incremental.MRR_SCHEMA)
 

@@ -109,6 +109,24 @@ def test_streamed_mrr_table_equals_batch_and_survives_replay(spark, scratch):
     assert again.filter(F.col("client_id") == 1).count() == 4
 
 
+def test_repeats_are_sought_among_a_batch_only_once(spark, scratch, monkeypatch):
+    compared = []
+
+    def counting(lines):
+        compared.append(lines.count())
+        return dedup(lines)
+
+    dedup = cleaning.dedup_orders
+    monkeypatch.setattr(cleaning, "dedup_orders", counting)
+    landing, landed = f"{scratch}/in", f"{scratch}/landed"
+    a, b, c = (_line(code, "2024-05-01", "2024-05-01") for code in "ABC")
+    _land(spark, landing, [[a, a, b], [b, c]])
+    products = cleaning.clean_products(golden.products(spark))
+    streaming.maintain_mrr_table(streaming.read_order_stream(spark, landing), products, landed, f"{scratch}/mrr", f"{scratch}/ckpt")
+    assert compared == [3, 2]
+    assert sorted(r.ordercode for r in spark.read.parquet(landed).collect()) == ["A", "B", "C"]
+
+
 def test_stream_resumes_from_checkpoint_when_more_files_arrive(spark, scratch):
     batches = [
         [_line("A", "2024-05-01", "2024-05-01"), _line("A", "2024-05-01", "2024-05-01")],
