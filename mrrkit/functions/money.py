@@ -119,7 +119,10 @@ def contribution_units(price: Column, quantity: Column, term_months: Column) ->
     magnitude = ((a - a % b) / b).cast("long")
     fast_units = (F.signum(n) * F.signum(d)).cast("long") * magnitude
     fast = F.coalesce(fast, F.lit(False))
-    return F.when(fast, fast_units).otherwise(_decimal_contribution_units(price, quantity, term_months))
+    # The decimal arithmetic is long. As a lambda it stays out of the generated method, which the JVM would else not compile.
+    line = F.array(F.struct(price.alias("price"), quantity.alias("quantity"), term_months.alias("term")))
+    exact = F.transform(line, lambda x: _decimal_contribution_units(x["price"], x["quantity"], x["term"]))[0]
+    return F.when(fast, fast_units).otherwise(exact)
 
 
 def to_units(amount: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -11,11 +12,11 @@ from mrrkit.plans import from_exports as fx
 from mrrkit.plans import incremental, storage
 
 
-def _plan(df) -> str:
+def _plan(df, mode: str = "simple") -> str:
     """The physical plan as ``explain()`` prints it."""
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain(mode="simple")
+        df.explain(mode=mode)
     return out.getvalue()
 
 
@@ -41,6 +42,19 @@ def test_catalogue_is_broadcast(spark, sf001):
     assert "BroadcastHashJoin" in _plan(fx.order_fact(spark, sf001))
 
 
+def test_generated_methods_are_short_enough_to_be_compiled(spark, sf001):
+    """The JVM only interprets methods over 8000 bytes, for every line."""
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    # Without it the whole plan is generated before the query runs.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        generated = _plan(fx.order_fact(spark, sf001), "codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", generated)]
+    assert sizes and max(sizes) <= 8000
+
+
 def test_month_range_reads_only_its_partitions(spark, sf001, scratch):
     path = f"{scratch}/monthly"
     storage.write_month_partitioned(fx.mrr_monthly(spark, sf001), path, "month_date")
