@@ -15,7 +15,7 @@ from pyspark.sql.types import BooleanType, DateType, DoubleType, LongType, Strin
 from mrrkit.functions.parsing import first_of_month, strict_date
 from mrrkit.operators import cleaning, marts
 from mrrkit.plans.joins import broadcast_if_bounded
-from mrrkit.plans.storage import FACT_CLUSTER, read_months, replace_months, write_month_partitioned
+from mrrkit.plans.storage import FACT_CLUSTER, clear_emptied, read_months, replace_months, write_month_partitioned
 from mrrkit.plans.lineage import materialize, releasing
 
 #: Upper bound on distinct months broadcast as a filter (about 800 years of months).
@@ -122,13 +122,16 @@ def refresh_months(raw_orders: DataFrame, months: DataFrame, products: DataFrame
 def refresh_facts(typed_orders: DataFrame, months: DataFrame, products: DataFrame, fact_path: str, monthly_path: str) -> None:
     """Replace ``months`` of the stored order fact and monthly MRR by what ``typed_orders``, all lines of those months, give.
 
-    Other months' stored files are not touched, and a rerun gives the same tables.
+    Other months' stored files are not touched, and a rerun gives the same tables. The fact is written
+    straight to its months, so ``typed_orders`` must not be read from it.
     """
+    order_month = months.withColumnRenamed("month_date", "order_month")
+    staged = cleaning.flag_revenue_valid(cleaning.dedup_orders(typed_orders))
+    write_month_partitioned(marts.order_fact(staged, products), fact_path, "order_month", FACT_CLUSTER, replace="months")
+    # Every line is in the fact, so a month is empty there only if it has no lines.
+    clear_emptied(order_month, typed_orders.select(first_of_month(F.col("orderdate"))), fact_path, "order_month", FACT_SCHEMA)
     with releasing():
-        staged = cleaning.flag_revenue_valid(cleaning.dedup_orders(typed_orders))
-        fact = materialize(marts.order_fact(staged, products), "fact")
-        order_month = months.withColumnRenamed("month_date", "order_month")
-        replace_months(fact, fact_path, order_month, "order_month", FACT_SCHEMA, FACT_CLUSTER)
+        fact = read_fact(months.sparkSession, fact_path).join(F.broadcast(order_month), "order_month", "left_semi")
         monthly = materialize(marts.mrr_monthly(fact), "monthly")
         replace_months(monthly, monthly_path, months, "month_date", MRR_SCHEMA)
 

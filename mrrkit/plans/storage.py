@@ -111,6 +111,11 @@ def replace_months(
     emptied months reaches the driver; it is bounded by the listed months.
     """
     write_month_partitioned(df, path, month_col, cluster_by, replace="months")
-    present = df.select(F.col(month_col).alias("_m")).distinct()
+    clear_emptied(months, df.select(month_col), path, month_col, schema)
+
+
+def clear_emptied(months: DataFrame, present: DataFrame, path: str, month_col: str, schema: StructType) -> None:
+    """Clear the stored months listed in ``months`` that are not in ``present``, whose only column holds the months of the new rows."""
+    present = present.toDF("_m").distinct()
     emptied = months.join(present, months[month_col] == present["_m"], "left_anti")
-    clear_months(df.sparkSession, path, schema, month_col, [r[0] for r in emptied.select(month_col).collect()])
+    clear_months(months.sparkSession, path, schema, month_col, [r[0] for r in emptied.select(month_col).collect()])

@@ -7,9 +7,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from mrrkit.operators import cleaning
+from mrrkit.operators import cleaning, marts
 from mrrkit.plans import build, incremental
-from mrrkit.sources.exports import Exports
+from mrrkit.sources.exports import ORDER_EXPORT, Exports
 
 
 def _same(a, b):
@@ -83,3 +83,24 @@ def test_refreshed_marts_equal_a_full_build(spark, data_root, scratch):
         assert _same(mart, full[name]), name
     assert sum(r.order_lines for r in report) == full["fct_orders"].count()
     assert build.refresh_marts(Exports(spark, folder), since, f"{scratch}/marts").collect() == report
+
+
+def test_refreshed_order_lines_are_stored_once_and_emptied_months_cleared(spark, scratch, monkeypatch):
+    # Made-up order lines: one in each of three months.
+    days = ("2024-01-05", "2024-02-05", "2024-03-05")
+    line = (None, "2025-01-01", "7", 1, 1, 12.0, "EUR", "12", 1, None)
+    raw = spark.createDataFrame([(1, day, line[0], day, *line[1:]) for day in days], ORDER_EXPORT)
+    typed = cleaning.clean_orders(raw)
+    products = spark.createDataFrame([(1, "Hosting", "Web")], "product_id long, product_cat_desc string, product_subcat_desc string")
+    fact, monthly = f"{scratch}/fact", f"{scratch}/monthly"
+    incremental.store_fact(marts.order_fact(cleaning.flag_revenue_valid(typed), products), fact)
+    incremental.store_monthly(marts.mrr_monthly(incremental.read_fact(spark, fact)), monthly)
+
+    copies, materialize = [], incremental.materialize
+    monkeypatch.setattr(incremental, "materialize", lambda df, label: copies.append(label) or materialize(df, label))
+    months = spark.sql("SELECT DATE'2024-01-01' AS month_date UNION ALL SELECT DATE'2024-02-01'")
+    incremental.refresh_facts(typed.filter("orderdate < '2024-02-01'"), months, products, fact, monthly)
+
+    assert copies == ["monthly"]
+    assert sorted(str(r.order_month) for r in incremental.read_fact(spark, fact).collect()) == ["2024-01-01", "2024-03-01"]
+    assert sorted(str(r.month_date) for r in incremental.read_monthly(spark, monthly).collect()) == ["2024-01-01", "2024-03-01"]
